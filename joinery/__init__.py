@@ -18,3 +18,16 @@ Subpackages:
 __all__ = ["__version__"]
 
 __version__ = "0.1.0"
+
+
+def _ship_code_with_tasks() -> None:
+    """Pickle this package's functions by value, so Python tasks need no install of it."""
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    import sys
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_code_with_tasks()
