@@ -1,0 +1,101 @@
+"""Exactly-once publication of micro-batch outputs from ``foreachBatch``.
+
+A micro-batch may run more than once: after a failure, Spark replays the
+epoch whose commit it did not record. Each attempt therefore writes its
+tables into a folder of its own, and the epoch becomes visible only when a
+commit marker naming that folder is written. A replayed epoch whose marker
+exists is skipped; an attempt that died before its marker is simply never
+read. Nothing is ever deleted or overwritten.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def stream_source(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: folders as they are, a single file as a glob."""
+    if is_directory(spark, path):
+        return path
+    return path[:-1] + "[" + path[-1] + "]"
+
+
+class EpochLog:
+    """Committed outputs of a streaming job, one folder per committed epoch."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _marker(self, epoch: int) -> str:
+        return f"{self.root}/commits/e{epoch:012d}"
+
+    def committed(self, epoch: int) -> bool:
+        return path_exists(self.spark, self._marker(epoch) + "/_SUCCESS")
+
+    def new_attempt(self, epoch: int) -> str:
+        return f"{self.root}/attempts/e{epoch:012d}/{uuid.uuid4().hex}"
+
+    def commit(self, epoch: int, attempt: str, **facts) -> None:
+        row = {"epoch": epoch, "attempt": attempt, **facts}
+        self.spark.createDataFrame([row]).coalesce(1).write.parquet(self._marker(epoch))
+
+    def commits(self) -> DataFrame | None:
+        if not path_exists(self.spark, f"{self.root}/commits"):
+            return None
+        return self.spark.read.parquet(f"{self.root}/commits/e*")
+
+    def last_epoch(self) -> int | None:
+        commits = self.commits()
+        return None if commits is None else commits.agg(F.max("epoch")).first()[0]
+
+    def read(self, name: str, schema=None) -> DataFrame | None:
+        """Table ``name`` over all committed epochs, with an ``epoch`` column.
+
+        One scan covers every attempt folder; rows of attempts that were
+        never committed are dropped by a join with the (small) commit list.
+        """
+        commits = self.commits()
+        if commits is None:
+            return None
+        tag = r"/attempts/(e[0-9]+/[0-9a-f]+)"
+        pattern = f"{self.root}/attempts/e*/*/{name}.parquet"
+        try:
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            rows = reader.parquet(pattern)
+        except Exception:
+            return None
+        rows = rows.withColumn("_attempt", F.regexp_extract(F.col("_metadata.file_path"), tag + "/", 1))
+        done = commits.select(F.regexp_extract("attempt", tag + "$", 1).alias("_attempt"), "epoch")
+        return rows.join(F.broadcast(done), "_attempt", "inner").drop("_attempt")
+
+    def latest_by_key(self, name: str, key: list[str], schema=None) -> DataFrame | None:
+        """Upserted rows of ``name``: for each key, the row from its latest committed epoch."""
+        rows = self.read(name, schema)
+        if rows is None:
+            return None
+        latest = (rows.groupBy(*key).agg(F.max("epoch").alias("_latest"))
+                  .select(*[F.col(k).alias(f"_k_{k}") for k in key], "_latest"))
+        on = F.col("epoch") == F.col("_latest")
+        for k in key:
+            on = on & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+        return rows.join(latest, on, "left_semi").drop("epoch")
