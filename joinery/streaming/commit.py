@@ -55,9 +55,11 @@ class EpochLog:
     def new_attempt(self, epoch: int) -> str:
         return f"{self.root}/attempts/e{epoch:012d}/{uuid.uuid4().hex}"
 
-    def commit(self, epoch: int, attempt: str, **facts) -> None:
-        row = {"epoch": epoch, "attempt": attempt, **facts}
-        self.spark.createDataFrame([row]).coalesce(1).write.parquet(self._marker(epoch))
+    def commit(self, epoch: int, attempt: str, **facts: int | None) -> None:
+        """Make an attempt's outputs visible, with optional whole-number facts about the epoch."""
+        schema = "epoch bigint, attempt string" + "".join(f", {k} bigint" for k in facts)
+        row = (epoch, attempt, *facts.values())
+        self.spark.createDataFrame([row], schema).coalesce(1).write.parquet(self._marker(epoch))
 
     def commits(self) -> DataFrame | None:
         if not path_exists(self.spark, f"{self.root}/commits"):

@@ -58,3 +58,50 @@ def test_request_volume_survives_restart(spark, root):
     _arrive(spark, staged, source, names[2:])
     final = reports.request_volume_by_hour(spark, source, out)
     assert_same_rows(final, root, reports.REQUEST_VOLUME_BY_HOUR_SQL, ["window_start"])
+
+
+def test_product_updates_stream_matches_batch_merge(spark, root):
+    from joinery.operators.changes import merge_product_updates
+    from joinery.streaming.operations import apply_product_updates_stream
+    s = Snapshot(spark, root)
+    work = tempfile.mkdtemp(prefix="run-")
+    staged, source, out = (os.path.join(work, x) for x in ("staged", "source", "out"))
+    os.makedirs(source)
+    # Arrival order differs from change order: files are random splits.
+    _split(spark, s.raw("product_updates"), staged, 4)
+    names = sorted(os.listdir(staged))
+    _arrive(spark, staged, source, names[:2])
+    apply_product_updates_stream(spark, source, s.products, out)
+    _arrive(spark, staged, source, names[2:])
+    got = apply_product_updates_stream(spark, source, s.products, out)
+    expected, _ = merge_product_updates(s.products, s.product_updates)
+    g = {r.id: (r.labor_price, r.current_stock) for r in got.collect()}
+    e = {r.id: (r.labor_price, r.current_stock) for r in expected.collect()}
+    assert g == e
+
+
+def test_place_orders_stream_matches_batch(spark, small_root):
+    from joinery.operators.ordering import place_orders
+    from joinery.streaming.operations import place_orders_stream
+    s = Snapshot(spark, small_root)
+    work = tempfile.mkdtemp(prefix="run-")
+    staged, source, out = (os.path.join(work, x) for x in ("staged", "source", "out"))
+    os.makedirs(source)
+    reqs = s.raw("order_requests")
+    cut = reqs.approxQuantile("seq", [0.4], 0.0)[0]
+    held = (F.col("seq") % 17) == 0
+    (reqs.filter((F.col("seq") <= cut) & ~held).coalesce(1).write.parquet(os.path.join(staged, "a")))
+    (reqs.filter(F.col("seq") > cut).coalesce(1).write.parquet(os.path.join(staged, "b")))
+    # A late file: held-back seqs below ones already placed, plus repeated rows.
+    (reqs.filter((F.col("seq") <= cut) & held).unionByName(reqs.limit(10))
+     .coalesce(1).write.parquet(os.path.join(staged, "c")))
+    _arrive(spark, staged, source, ["a"])
+    place_orders_stream(spark, source, s, out)
+    _arrive(spark, staged, source, ["b"])
+    place_orders_stream(spark, source, s, out)
+    _arrive(spark, staged, source, ["c"])
+    got = place_orders_stream(spark, source, s, out)
+    expected, *_ = place_orders(s, s.order_requests)
+    g = {r.seq: tuple(r) for r in got.collect()}
+    e = {r.seq: tuple(r) for r in expected.collect()}
+    assert g == e
