@@ -40,7 +40,10 @@ DUMP_TABLES = {
 DUMP_NAMES = {v: k for k, v in DUMP_TABLES.items()}
 
 _STATEMENT = r"(?i)^\s*insert\s+into\s+(?:\[?dbo\]?\.)?\[?(\w+)\]?\s*\(([^)]*)\)\s*values\s*\((.*)\)\s*;?\s*$"
-_PIECE = r"'(?:[^']|'')*'|(?i:char)\(\d+\)"
+# Quoted strings are matched with an unrolled, possessive loop: Java's regex
+# engine recurses once per character on an alternation like (?:[^']|'')*,
+# which overflows the stack on long texts.
+_PIECE = r"'[^']*+(?:''[^']*+)*+'|(?i:char)\(\d+\)"
 _TOKEN = rf"(?:{_PIECE})(?:\s*\+\s*(?:{_PIECE}))*|[^,'\s][^,]*"
 _SKIP = r"(?i)^\s*($|--|use\s|go\s*$)"
 
@@ -81,13 +84,19 @@ def read_insert_dumps(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def load_insert_dumps(spark: SparkSession, paths: str | list[str], as_of: dt.datetime,
-                      tables: list[str] | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
+                      tables: list[str] | None = None,
+                      stage: str | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
     """Load dump files into typed tables; return ({table: rows}, rejects).
 
     Rejects hold file, line and reason: unparsable, unknown_table,
-    column_count, unknown_column or bad_value.
+    column_count, unknown_column or bad_value. With ``stage``, the split
+    statements are written there once, so loading many tables parses the
+    files once instead of once per table.
     """
     stmts = read_insert_dumps(spark, paths)
+    if stage:
+        stmts.write.parquet(stage)
+        stmts = spark.read.parquet(stage)
     table = F.element_at(F.create_map(*[x for k, v in DUMP_TABLES.items()
                                         for x in (F.lit(k), F.lit(v))]), F.col("dump_table"))
     stmts = stmts.withColumn("table_name", F.when(F.col("parsed"), table))
@@ -106,23 +115,27 @@ def load_insert_dumps(spark: SparkSession, paths: str | list[str], as_of: dt.dat
         schema = SCHEMAS[name]
         rows = good.filter(F.col("table_name") == name)
         known = F.array(*[F.lit(f.name) for f in schema.fields])
-        unknown = F.size(F.array_except(F.map_keys("values"), known)) > 0
         defaults = COLUMN_DEFAULTS.get(name, {})
-        cols, bad = [], F.lit(False)
-        for f in schema.fields:
-            present = F.map_contains_key("values", F.lit(f.name))
+        decoded = [F.size(F.array_except(F.map_keys("values"), known)).alias("_unknown")]
+        for i, f in enumerate(schema.fields):
             token = F.col("values")[f.name]
-            value = _decode(token, f.dataType)
-            bad = bad | (present & value.isNull() & ~(F.lower(F.trim(token)) == "null"))
+            decoded += [_decode(token, f.dataType).alias(f"_v{i}"),
+                        F.map_contains_key("values", F.lit(f.name)).alias(f"_p{i}"),
+                        (F.lower(F.trim(token)) == "null").alias(f"_n{i}")]
+        checked = rows.select("file", "line", *decoded)
+        bad = F.lit(False)
+        cols = []
+        for i, f in enumerate(schema.fields):
+            v, present, null = F.col(f"_v{i}"), F.col(f"_p{i}"), F.col(f"_n{i}")
+            bad = bad | (present & v.isNull() & ~F.coalesce(null, F.lit(False)))
             default = defaults.get(f.name)
             if default == "today":
                 default = as_of.date()
             elif default == "now":
                 default = as_of
-            cols.append(F.when(present, value).otherwise(F.lit(default).cast(f.dataType))
-                        .alias(f.name))
-        reason = F.when(unknown, F.lit("unknown_column")).when(bad, F.lit("bad_value"))
-        checked = rows.withColumn("_reason", reason)
+            cols.append(F.when(present, v).otherwise(F.lit(default).cast(f.dataType)).alias(f.name))
+        reason = F.when(F.col("_unknown") > 0, F.lit("unknown_column")).when(bad, F.lit("bad_value"))
+        checked = checked.withColumn("_reason", reason)
         rejects.append(checked.filter(F.col("_reason").isNotNull())
                        .select("file", "line", F.col("_reason").alias("reason")))
         loaded[name] = checked.filter(F.col("_reason").isNull()).select(*cols)
