@@ -175,6 +175,19 @@ class Snapshot:
         key = REPEATED_KEYS.get(name)
         return df.dropDuplicates([key]) if key else df
 
+    def order_lines(self) -> DataFrame:
+        """Distinct order lines, hash-partitioned by order id.
+
+        Copies of a line share its order id, so removing them within the
+        order-id partitioning gives the same rows as de-duplicating on id,
+        and a following join or aggregate on order_id reuses the same
+        shuffle instead of adding a second one.
+        """
+        if "order_details" in self.clean:
+            return self.clean["order_details"]
+        return (self.raw("order_details").repartition("order_id")
+                .dropDuplicates(["order_id", "id"]))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)

@@ -26,13 +26,13 @@ def current_price(spark: SparkSession, root: str) -> DataFrame:
 def order_value(spark: SparkSession, root: str) -> DataFrame:
     """Discounted value of every order at stored line prices."""
     s = Snapshot(spark, root)
-    return m.order_value(s.shop_orders, s.order_details)
+    return m.order_value(s.shop_orders, s.order_lines())
 
 
 def customer_total_spent(spark: SparkSession, root: str) -> DataFrame:
     """Lifetime spend of every customer."""
     s = Snapshot(spark, root)
-    return m.customer_total_spent(s.customers, s.shop_orders, s.order_details)
+    return m.customer_total_spent(s.customers, s.shop_orders, s.order_lines())
 
 
 def daily_production_load(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +57,7 @@ def stock_coverage_days(spark: SparkSession, root: str,
                         as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Days of stock left at the last 30 days' sales rate, per product."""
     s = Snapshot(spark, root)
-    return m.stock_coverage_days(s.products, s.order_details, s.shop_orders, as_of)
+    return m.stock_coverage_days(s.products, s.order_lines(), s.shop_orders, as_of)
 
 
 def pending_production(spark: SparkSession, root: str) -> DataFrame:

@@ -46,13 +46,13 @@ def unshippable_order_lines(spark: SparkSession, root: str) -> DataFrame:
 def weekly_category_sales(spark: SparkSession, root: str) -> DataFrame:
     """Units, whole-order revenue and line revenue per category, year and week."""
     s = Snapshot(spark, root)
-    return r.weekly_category_sales(s.shop_orders, s.order_details, s.products, s.categories)
+    return r.weekly_category_sales(s.shop_orders, s.order_lines(), s.products, s.categories)
 
 
 def category_sales_margin(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, cost of units sold and gross margin per category, year and month."""
     s = Snapshot(spark, root)
-    return r.category_sales_margin(s.shop_orders, s.order_details, s.products, s.categories,
+    return r.category_sales_margin(s.shop_orders, s.order_lines(), s.products, s.categories,
                                    s.product_elements, s.parts)
 
 
@@ -60,21 +60,21 @@ def customer_summary(spark: SparkSession, root: str,
                      as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per customer: name, order count, lifetime spend and days since the latest order."""
     s = Snapshot(spark, root)
-    return r.customer_summary(s.customers, s.shop_orders, s.order_details, as_of)
+    return r.customer_summary(s.customers, s.shop_orders, s.order_lines(), as_of)
 
 
 def product_scorecard(spark: SparkSession, root: str,
                       as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per product: cost, price, units sold, rating, pending production and cover."""
     s = Snapshot(spark, root)
-    return r.product_scorecard(s.products, s.product_elements, s.parts, s.order_details,
+    return r.product_scorecard(s.products, s.product_elements, s.parts, s.order_lines(),
                                s.shop_orders, s.reviews, s.production_orders, as_of)
 
 
 def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Total revenue as each sales report and metric sees it."""
     s = Snapshot(spark, root)
-    o, l, p = s.shop_orders, s.order_details, s.products
+    o, l, p = s.shop_orders, s.order_lines(), s.products
     totals = {
         "weekly_sales": sales.weekly_sales(o, l, p).select("total_revenue"),
         "monthly_sales": sales.monthly_sales(o, l, p).select("total_revenue"),
@@ -89,7 +89,7 @@ def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of order value per month."""
     s = Snapshot(spark, root)
-    return r.approx_order_value_quantiles(s.shop_orders, s.order_details)
+    return r.approx_order_value_quantiles(s.shop_orders, s.order_lines())
 
 
 def approx_distinct_buyers(spark: SparkSession, root: str) -> DataFrame:

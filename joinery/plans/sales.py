@@ -10,7 +10,7 @@ from joinery.operators import sales
 
 def _inputs(spark: SparkSession, root: str):
     s = Snapshot(spark, root)
-    return s.shop_orders, s.order_details, s.products
+    return s.shop_orders, s.order_lines(), s.products
 
 
 def weekly_sales(spark: SparkSession, root: str) -> DataFrame:

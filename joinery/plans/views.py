@@ -11,19 +11,19 @@ from joinery.operators import views as v
 def orders_summary(spark: SparkSession, root: str) -> DataFrame:
     """One priced row per order line with customer and product names."""
     s = Snapshot(spark, root)
-    return v.orders_summary(s.shop_orders, s.customers, s.order_details, s.products)
+    return v.orders_summary(s.shop_orders, s.customers, s.order_lines(), s.products)
 
 
 def customer_order_history(spark: SparkSession, root: str) -> DataFrame:
     """Every customer's ordered products and quantities by order."""
     s = Snapshot(spark, root)
-    return v.customer_order_history(s.shop_orders, s.customers, s.order_details, s.products)
+    return v.customer_order_history(s.shop_orders, s.customers, s.order_lines(), s.products)
 
 
 def purchase_history(spark: SparkSession, root: str) -> DataFrame:
     """Priced purchase lines, newest order first."""
     s = Snapshot(spark, root)
-    return v.purchase_history(s.shop_orders, s.customers, s.order_details, s.products)
+    return v.purchase_history(s.shop_orders, s.customers, s.order_lines(), s.products)
 
 
 def product_sales_volume(spark: SparkSession, root: str) -> DataFrame:
