@@ -359,3 +359,57 @@ SELECT r.seq, p.name AS product_name, k.production_cost, k.production_cost * 1.4
 FROM (SELECT DISTINCT seq, product_id, quantity FROM order_requests) r
 JOIN products p ON p.id = r.product_id JOIN {_COST} k ON k.product_id = p.id
 """
+
+
+def parts_requirements(production_orders: DataFrame, elements: DataFrame, parts: DataFrame) -> DataFrame:
+    """Parts that open production orders need, per part and production date, at current prices.
+
+    Production quantities are first summed per (product, date), so the
+    bill-of-materials join sees one row per product and date however many
+    orders a popular product has.
+    """
+    per_product = (production_orders.groupBy("product_id", "order_date")
+                   .agg(F.sum("quantity").alias("q")))
+    pr = parts.select(F.col("id").alias("parts_id"), "part_name", "unit_price")
+    return (per_product.join(elements.select("product_id", "parts_id",
+                                             F.col("quantity").alias("per_unit")), "product_id")
+            .join(pr, "parts_id", "inner")
+            .groupBy("parts_id", "part_name", "order_date")
+            .agg(F.sum(F.col("q") * F.col("per_unit")).cast("bigint").alias("required_quantity"),
+                 F.sum((F.col("q") * F.col("per_unit")).cast("double") * F.col("unit_price"))
+                 .alias("required_cost")))
+
+
+def inventory_value(products: DataFrame, categories: DataFrame, elements: DataFrame,
+                    parts: DataFrame) -> DataFrame:
+    """Units on hand per category, valued at current production cost and at current price.
+
+    Negative stock counts as none on hand.
+    """
+    cost = m.production_cost(products, elements, parts)
+    cat = categories.select(F.col("id").alias("category_id"), "category_name")
+    on_hand = F.greatest(F.col("current_stock"), F.lit(0)).cast("bigint")
+    return (products.select(F.col("id").alias("product_id"), "category_id", "current_stock")
+            .join(cost, "product_id", "inner")
+            .join(cat, "category_id", "inner")
+            .groupBy("category_name")
+            .agg(F.sum(on_hand).cast("bigint").alias("units_on_hand"),
+                 F.sum(on_hand.cast("double") * F.col("production_cost")).alias("stock_cost"),
+                 F.sum(on_hand.cast("double") * m.price_expr()).alias("stock_value")))
+
+
+PARTS_REQUIREMENTS_SQL = """
+SELECT pe.parts_id, pr.part_name, co.order_date,
+       CAST(SUM(CAST(co.quantity AS BIGINT) * pe.quantity) AS BIGINT) AS required_quantity,
+       SUM(CAST(co.quantity AS BIGINT) * pe.quantity * pr.unit_price) AS required_cost
+FROM production_orders co JOIN product_elements pe ON pe.product_id = co.product_id
+JOIN parts pr ON pr.id = pe.parts_id
+GROUP BY pe.parts_id, pr.part_name, co.order_date
+"""
+INVENTORY_VALUE_SQL = f"""
+SELECT cat.category_name, CAST(SUM(GREATEST(p.current_stock, 0)) AS BIGINT) AS units_on_hand,
+       SUM(GREATEST(p.current_stock, 0) * k.production_cost) AS stock_cost,
+       SUM(GREATEST(p.current_stock, 0) * k.production_cost * COALESCE(p.margin, 1.0)) AS stock_value
+FROM products p JOIN {_COST} k ON k.product_id = p.id JOIN categories cat ON cat.id = p.category_id
+GROUP BY cat.category_name
+"""

@@ -102,3 +102,15 @@ def quote_availability(spark: SparkSession, root: str) -> DataFrame:
     """Quote every distinct order request at a fixed 1.4 markup."""
     s = Snapshot(spark, root)
     return r.quote_availability(s.order_requests, s.products, s.product_elements, s.parts)
+
+
+def parts_requirements(spark: SparkSession, root: str) -> DataFrame:
+    """Parts needed by open production orders per part and date, with their cost."""
+    s = Snapshot(spark, root)
+    return r.parts_requirements(s.production_orders, s.product_elements, s.parts)
+
+
+def inventory_value(spark: SparkSession, root: str) -> DataFrame:
+    """Units on hand per category at current cost and price."""
+    s = Snapshot(spark, root)
+    return r.inventory_value(s.products, s.categories, s.product_elements, s.parts)

@@ -28,6 +28,8 @@ CASES = [
     (reports, "customer_summary", r.CUSTOMER_SUMMARY_SQL, ["customer_id"]),
     (reports, "product_scorecard", r.PRODUCT_SCORECARD_SQL, ["product_id"]),
     (reports, "quote_availability", r.QUOTE_AVAILABILITY_SQL, ["seq"]),
+    (reports, "parts_requirements", r.PARTS_REQUIREMENTS_SQL, ["parts_id", "order_date"]),
+    (reports, "inventory_value", r.INVENTORY_VALUE_SQL, ["category_name"]),
 ]
 
 
