@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from joinery.functions import metrics as m
 from joinery.model import COLUMN_DEFAULTS, SCHEMAS, mandatory_columns
-from joinery.operators.quality import labor_jump, order_line_rule
+from joinery.operators.quality import order_line_rule
 
 ROWS_PER_BUCKET = 4_000_000
 
@@ -138,26 +138,30 @@ _FOLD_SCHEMA = T.StructType([T.StructField("change_id", T.LongType()),
                              T.StructField("labor_ok", T.BooleanType())])
 
 
-def _labor_fold(key, pdf):
-    """Accept or refuse one product's labour changes in change order.
+def _labor_fold(batches):
+    """Accept or refuse labour changes, scanning rows sorted by (product, base first, change).
 
-    The first row carries the stored price; each later row is a change that
-    is accepted when within [0.1 x, 2.0 x] of the price then in force.
+    Each product's first row carries its stored price; each later row is a
+    change, accepted when within [0.1 x, 2.0 x] of the price then in force.
+    Batches of one partition arrive in order, so the price carries across
+    batch boundaries.
     """
-    pdf = pdf.sort_values(["is_base", "change_id"], ascending=[False, True], kind="stable")
-    current = None
-    ids, ok = [], []
-    for change_id, price, is_base in zip(pdf["change_id"], pdf["labor_price"], pdf["is_base"]):
-        if is_base:
-            current = price
-            continue
-        good = not (price > current * 2.0 or price < current * 0.1)
-        if good:
-            current = price
-        ids.append(change_id)
-        ok.append(good)
-    return pd.DataFrame({"change_id": pd.Series(ids, dtype="int64"),
-                         "labor_ok": pd.Series(ok, dtype="bool")})
+    price = None
+    for pdf in batches:
+        ids, ok = [], []
+        for change_id, new, is_base in zip(pdf["change_id"].tolist(),
+                                           pdf["labor_price"].tolist(),
+                                           pdf["is_base"].tolist()):
+            if is_base:
+                price = new
+                continue
+            good = not (new > price * 2.0 or new < price * 0.1)
+            if good:
+                price = new
+            ids.append(change_id)
+            ok.append(good)
+        yield pd.DataFrame({"change_id": pd.Series(ids, dtype="int64"),
+                            "labor_ok": pd.Series(ok, dtype="bool")})
 
 
 def merge_product_updates(products: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -168,7 +172,8 @@ def merge_product_updates(products: DataFrame, changes: DataFrame) -> tuple[Data
     0, or when it moves the labour price above 2.0 x or below 0.1 x of the
     price the product has at that moment. Only that last test depends on
     earlier changes, so only changes carrying a labour price go through the
-    ordered per-product fold; every other decision, and the final values
+    ordered per-product scan (one pass over partitions sorted by product and
+    change id); every other decision, and the final values
     (the latest accepted non-NULL value per column), are plain joins and
     aggregates.
     """
@@ -183,7 +188,9 @@ def merge_product_updates(products: DataFrame, changes: DataFrame) -> tuple[Data
                             "labor_price", F.lit(True).alias("is_base"))
             .join(labor.select("product_id").distinct(), "product_id", "left_semi"))
     fold_in = labor.unionByName(base)
-    verdicts = fold_in.groupBy("product_id").applyInPandas(_labor_fold, _FOLD_SCHEMA)
+    verdicts = (fold_in.repartition("product_id")
+                .sortWithinPartitions("product_id", F.desc("is_base"), "change_id")
+                .mapInPandas(_labor_fold, _FOLD_SCHEMA))
     c = (c.join(verdicts, "change_id", "left")
          .withColumn("rule", F.coalesce(F.col("rule"),
                                         F.when(~F.col("labor_ok"), F.lit("labor_price_jump"))))
