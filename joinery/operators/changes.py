@@ -270,3 +270,106 @@ def audit_role_actions(log: DataFrame, grants: DataFrame, key: str = "action_id"
             .withColumn("decision", F.when(F.col("allowed"), F.lit("allowed"))
                         .otherwise(F.lit("denied")))
             .drop("_denied", "_granted"))
+
+
+class RuleViolation(Exception):
+    """A checked change was refused as a whole: the rows broke at least one rule."""
+
+
+def enforce(rows: DataFrame, mode: str = "fail", rule: str = "rule") -> tuple[DataFrame, DataFrame]:
+    """Split checked rows into (accepted, rejected) by their ``rule`` column.
+
+    In ``fail`` mode the statement is all or nothing, as a trigger's rollback
+    is: any rejected row raises :class:`RuleViolation` (one emptiness test).
+    In ``quarantine`` mode both parts are returned.
+    """
+    rejected = rows.filter(F.col(rule).isNotNull())
+    accepted = rows.filter(F.col(rule).isNull()).drop(rule)
+    if mode == "fail":
+        first = rejected.select(rule).limit(1).collect()
+        if first:
+            raise RuleViolation(f"batch refused: a row breaks rule {first[0][0]}")
+    elif mode != "quarantine":
+        raise ValueError(f"unknown mode {mode}")
+    return accepted, rejected
+
+
+def insert_rows(s, table: str, rows: DataFrame, as_of: dt.datetime,
+                mode: str = "fail") -> tuple[DataFrame, DataFrame]:
+    """A checked INSERT of ``rows`` into ``table`` of snapshot ``s``.
+
+    Omitted columns take their defaults; then every rule of the schema is
+    checked against the snapshot plus the batch: mandatory columns, foreign
+    keys, rating range, text lengths, the order-line rule, ids already taken
+    and unique keys already taken (by the table or an earlier id of the
+    batch). Accepted order lines stored at price 0 get the product's current
+    price. Returns (table with the accepted rows added, rejected rows with
+    their rule); ``fail`` mode raises instead of returning rejects.
+    """
+    from joinery.functions.expressions import text_key
+    from joinery.model import FOREIGN_KEYS, UNIQUE_KEYS
+    from joinery.operators.ingest import admission_rules
+
+    batch = apply_defaults(table, rows, as_of)
+    existing = s.table(table)
+    merged = s.with_tables(**{table: existing.unionByName(batch)})
+    checked = admission_rules(merged, table).join(batch.select("id"), "id", "left_semi")
+    taken = (existing.select("id").unionAll(batch.select("id"))
+             .groupBy("id").agg((F.count("*") > 1).alias("_taken")))
+    checked = (checked.join(taken, "id", "left")
+               .withColumn("rule", F.when(F.col("_taken"), F.lit("primary_key"))
+                           .otherwise(F.col("rule")))
+               .drop("_taken"))
+    for t, rule, cols, text in UNIQUE_KEYS:
+        if t != table:
+            continue
+        keys = [(text_key(c) if text else F.col(c)).alias(f"_k{i}") for i, c in enumerate(cols)]
+        names = [f"_k{i}" for i in range(len(cols))]
+        held = existing.select(*keys).distinct().withColumn("_held", F.lit(True))
+        checked = (checked.select("*", *keys).join(held, names, "left")
+                   .withColumn("rule", F.coalesce("rule", F.when(F.col("_held"), F.lit("unique"))))
+                   .drop("_held", *names))
+    accepted, rejected = enforce(checked, mode)
+    if table == "order_details":
+        accepted = freeze_line_prices(accepted, s.products, s.product_elements, s.parts)
+    cols = [f.name for f in SCHEMAS[table].fields]
+    return existing.unionByName(accepted.select(*cols)), rejected
+
+
+def update_rows(s, table: str, changes: DataFrame,
+                mode: str = "fail") -> tuple[DataFrame, DataFrame]:
+    """A checked UPDATE by id: ``changes`` holds ``id`` and the columns it sets.
+
+    Changed rows are checked as they would stand after the update against
+    the schema's rules (a unique key is checked for the changed rows only), then against the update rules: stock may not go
+    below 0 and a labour price may not more than double or fall below a
+    tenth of the stored one (products), and the order-line rule holds
+    (order lines). Unknown ids are ignored. Returns (updated table,
+    rejected rows with their rule).
+    """
+    from joinery.operators.ingest import admission_rules
+    from joinery.operators.quality import labor_jump
+
+    existing = s.table(table)
+    setting = [c for c in changes.columns if c != "id"]
+    new = changes.select("id", *[F.col(c).alias(f"_new_{c}") for c in setting])
+    joined = existing.join(new, "id", "inner")
+    after = joined.select(*[F.col(f"_new_{f.name}").alias(f.name) if f.name in setting
+                            else F.col(f.name) for f in SCHEMAS[table].fields])
+    others = existing.join(changes.select("id"), "id", "left_anti")
+    merged = s.with_tables(**{table: others.unionByName(after)})
+    checked = admission_rules(merged, table).join(changes.select("id"), "id", "left_semi")
+    if table == "products":
+        old = existing.select("id", F.col("labor_price").alias("old_labor_price"))
+        checked = (checked.join(old, "id", "left")
+                   .withColumn("rule", F.coalesce(
+                       "rule",
+                       F.when(F.col("current_stock") < 0, F.lit("negative_stock")),
+                       F.when(F.lit("labor_price" in setting)
+                              & labor_jump("labor_price", "old_labor_price"),
+                              F.lit("labor_price_jump"))))
+                   .drop("old_labor_price"))
+    accepted, rejected = enforce(checked, mode)
+    cols = [f.name for f in SCHEMAS[table].fields]
+    kept_old = existing.join(accepted.select("id"), "id", "left_anti")
+    return kept_old.unionByName(accepted.select(*cols)), rejected

@@ -54,3 +54,11 @@ def write_result(df: DataFrame, root: str, name: str) -> DataFrame:
     path = table_path(root, name)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_snapshot(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
+    """Write every table of a snapshot under ``root``, a folder that must not exist yet.
+
+    Returns the path written for each table.
+    """
+    return {name: write_table(df, root, name) for name, df in tables.items()}

@@ -131,3 +131,47 @@ def test_cancel_twice_is_applied_once(spark):
     outcomes, p, o, l = pr.cancel_orders(products, orders, lines, req)
     assert {r.seq: r.status for r in outcomes.collect()} == {5: "cancelled", 6: "50001", 8: "50001"}
     assert p.first().current_stock == 6 and o.count() == 0 and l.count() == 0
+
+
+def _shop(spark):
+    from joinery.model import Snapshot
+    return Snapshot(spark, None, {
+        "categories": spark.createDataFrame([(1, "Chairs")], SCHEMAS["categories"]),
+        "products": spark.createDataFrame([(1, "Stool", 100.0, 4, 2, 1, 1.5),
+                                           (2, "Bench", 10.0, 0, 1, 1, None)], SCHEMAS["products"]),
+        "product_elements": spark.createDataFrame([], SCHEMAS["product_elements"]),
+        "parts": spark.createDataFrame([], SCHEMAS["parts"]),
+        "customers": spark.createDataFrame([(1, "a", "b", "a@x.pl")], SCHEMAS["customers"]),
+        "shop_orders": spark.createDataFrame([(1, 1, dt.date(2025, 1, 1))], SCHEMAS["shop_orders"]),
+        "order_details": spark.createDataFrame([(1, 1, 1, 1, 5.0, 0)], SCHEMAS["order_details"]),
+    })
+
+
+def test_insert_rows_checks_defaults_and_prices(spark):
+    s = _shop(spark)
+    rows = spark.createDataFrame(
+        [(2, 2, 1, 2, None), (3, 1, 9, 1, 0), (4, 1, 1, 1, 101), (1, 1, 1, 1, 0), (5, 1, 1, 0, 0),
+         (6, 1, 1, 1, 0)],
+        "id bigint, product_id bigint, order_id bigint, quantity int, discount int")
+    table, rejected = ch.insert_rows(s, "order_details", rows, dt.datetime(2025, 2, 1), "quarantine")
+    got = {r.id: r.rule for r in rejected.collect()}
+    assert got == {3: "foreign_key", 4: "discount", 1: "primary_key", 5: "quantity", 6: "unique"}
+    line = {r.id: r for r in table.collect()}[2]
+    assert line.unit_price == 10.0 and line.discount is None
+    with pytest.raises(ch.RuleViolation):
+        ch.insert_rows(s, "order_details", rows, dt.datetime(2025, 2, 1), "fail")
+
+
+def test_update_rows_guards_stock_and_labour(spark):
+    s = _shop(spark)
+    changes = spark.createDataFrame([(1, -1)], "id bigint, current_stock int")
+    with pytest.raises(ch.RuleViolation):
+        ch.update_rows(s, "products", changes, "fail")
+    jump = spark.createDataFrame([(1, 200.01)], "id bigint, labor_price double")
+    table, rejected = ch.update_rows(s, "products", jump, "quarantine")
+    assert [r.rule for r in rejected.collect()] == ["labor_price_jump"]
+    assert table.first().labor_price == 100.0
+    ok = spark.createDataFrame([(1, 200.0, 0)], "id bigint, labor_price double, current_stock int")
+    table, rejected = ch.update_rows(s, "products", ok, "fail")
+    stool = table.filter("id = 1").first()
+    assert (stool.labor_price, stool.current_stock) == (200.0, 0) and table.count() == 2
