@@ -49,10 +49,10 @@ def allocate_ids(new: DataFrame, order_col: str, base: DataFrame | int,
 
     ``base`` is either the table whose largest ``id`` the ids continue
     from (1 when it is empty) or that largest id itself. ``order_col``
-    must be unique. Rows are cut into ranges of ``order_col`` at sampled
-    quantiles, numbered within each range by a window over that range only,
-    and shifted by the sizes of the earlier ranges, so no step runs on a
-    single partition however many rows there are.
+    must be unique. Rows are range-partitioned on ``order_col``, numbered
+    within each range by a window over that range only, and shifted by the
+    sizes of the earlier ranges, so no step runs on a single partition
+    however many rows there are.
     """
     if isinstance(base, int):
         top = F.lit(base).cast("bigint")
@@ -63,11 +63,12 @@ def allocate_ids(new: DataFrame, order_col: str, base: DataFrame | int,
     if buckets == 1:
         bucketed = new.withColumn("_bucket", F.lit(0))
     else:
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = sorted(set(new.approxQuantile(order_col, probs, 0.001)))
-        bounds = F.array(*[F.lit(c) for c in cuts])
-        bucketed = new.withColumn(
-            "_bucket", F.size(F.filter(bounds, lambda b: b < F.col(order_col))))
+        from joinery.session import ensure_checkpoint_dir
+        ensure_checkpoint_dir(new.sparkSession)
+        # Range partitions are consecutive ranges of order_col, numbered in
+        # order; checkpointing fixes them so sizes and numbering agree.
+        bucketed = (new.repartitionByRange(buckets, order_col)
+                    .withColumn("_bucket", F.spark_partition_id()).checkpoint())
     sizes = bucketed.groupBy("_bucket").agg(F.count("*").alias("_n"))
     offsets = sizes.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_bucket")
