@@ -62,3 +62,9 @@ def write_snapshot(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
     Returns the path written for each table.
     """
     return {name: write_table(df, root, name) for name, df in tables.items()}
+
+
+def read_snapshot(spark: SparkSession, root: str):
+    """A lazily read, typed snapshot of the shop tables under ``root``."""
+    from joinery.model import Snapshot
+    return Snapshot(spark, root)

@@ -108,3 +108,12 @@ def test_weekly_category_revenue_counts_order_per_line(spark):
     rows = {x.category_name: (x.quantity_sold, x.revenue, x.line_revenue)
             for x in r.weekly_category_sales(orders, lines, products, cats).collect()}
     assert rows == {"Chairs": (3, 30.0, 15.0), "Tables": (1, 15.0, None)}
+
+
+def test_sql_surface(spark, small_root):
+    from joinery.plans.sql import register_views
+    names = register_views(spark, small_root)
+    assert "shop_monthly_sales" in names and "shop_products" in names
+    n = spark.sql("""SELECT COUNT(*) FROM shop_product_scorecard s
+                     JOIN shop_products p ON p.id = s.product_id""").first()[0]
+    assert n == spark.table("shop_products").count()
