@@ -27,6 +27,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def glob_exists(spark: SparkSession, pattern: str) -> bool:
+    """True when a path pattern matches at least one file or folder."""
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
@@ -81,11 +88,10 @@ class EpochLog:
             return None
         tag = r"/attempts/(e[0-9]+/[0-9a-f]+)"
         pattern = f"{self.root}/attempts/e*/*/{name}.parquet"
-        try:
-            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-            rows = reader.parquet(pattern)
-        except Exception:
+        if not glob_exists(self.spark, pattern):
             return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        rows = reader.parquet(pattern)
         rows = rows.withColumn("_attempt", F.regexp_extract(F.col("_metadata.file_path"), tag + "/", 1))
         done = commits.select(F.regexp_extract("attempt", tag + "$", 1).alias("_attempt"), "epoch")
         return rows.join(F.broadcast(done), "_attempt", "inner").drop("_attempt")
