@@ -74,10 +74,13 @@ def test_product_updates_stream_matches_batch_merge(spark, root):
     apply_product_updates_stream(spark, source, s.products, out)
     _arrive(spark, staged, source, names[2:])
     got = apply_product_updates_stream(spark, source, s.products, out)
-    expected, _ = merge_product_updates(s.products, s.product_updates)
+    expected, expected_refused = merge_product_updates(s.products, s.product_updates)
     g = {r.id: (r.labor_price, r.current_stock) for r in got.collect()}
     e = {r.id: (r.labor_price, r.current_stock) for r in expected.collect()}
     assert g == e
+    from joinery.streaming.operations import refused_changes
+    got_refused = {r.change_id: r.rule for r in refused_changes(spark, out).collect()}
+    assert got_refused == {r.change_id: r.rule for r in expected_refused.collect()}
 
 
 def test_place_orders_stream_matches_batch(spark, small_root):
