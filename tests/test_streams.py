@@ -1,6 +1,8 @@
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from joinery.model import SCHEMAS, Snapshot
@@ -83,7 +85,8 @@ def test_product_updates_stream_matches_batch_merge(spark, root):
     assert got_refused == {r.change_id: r.rule for r in expected_refused.collect()}
 
 
-def test_place_orders_stream_matches_batch(spark, small_root):
+@pytest.mark.parametrize("late_side", ["first", "second"])
+def test_place_orders_stream_matches_batch(spark, small_root, late_side):
     from joinery.operators.ordering import place_orders
     from joinery.streaming.operations import place_orders_stream
     s = Snapshot(spark, small_root)
@@ -92,11 +95,14 @@ def test_place_orders_stream_matches_batch(spark, small_root):
     os.makedirs(source)
     reqs = s.raw("order_requests")
     cut = reqs.approxQuantile("seq", [0.4], 0.0)[0]
-    held = (F.col("seq") % 17) == 0
+    # Held-back seqs arrive last, below seqs already placed: from the first
+    # file's range (everything is placed again) or the second's (only the
+    # second file's requests are placed again).
+    side = (F.col("seq") <= cut) if late_side == "first" else (F.col("seq") > cut)
+    held = ((F.col("seq") % 17) == 0) & side
     (reqs.filter((F.col("seq") <= cut) & ~held).coalesce(1).write.parquet(os.path.join(staged, "a")))
-    (reqs.filter(F.col("seq") > cut).coalesce(1).write.parquet(os.path.join(staged, "b")))
-    # A late file: held-back seqs below ones already placed, plus repeated rows.
-    (reqs.filter((F.col("seq") <= cut) & held).unionByName(reqs.limit(10))
+    (reqs.filter((F.col("seq") > cut) & ~held).coalesce(1).write.parquet(os.path.join(staged, "b")))
+    (reqs.filter(held).unionByName(reqs.limit(10))
      .coalesce(1).write.parquet(os.path.join(staged, "c")))
     _arrive(spark, staged, source, ["a"])
     place_orders_stream(spark, source, s, out)
