@@ -115,26 +115,50 @@ def validate_order_lines(lines: DataFrame) -> DataFrame:
             .filter(F.col("rule").isNotNull()))
 
 
+def _row_rule_flags(s: Snapshot, table: str) -> DataFrame:
+    """Per id of ``table``: row copies and the failures of the rules that look at one row.
+
+    One shuffle by id serves all of them: it counts the rows holding each id
+    and keeps, per id, how many mandatory columns are NULL, how many texts
+    are too long and whether the rating or order-line rule fails. Rows
+    repeated under one id are equal, so the per-id maximum is the row's value.
+    """
+    cols = [c for c in mandatory_columns(table) if c != "id"]
+    nulls = sum((F.col(c).isNull().cast("int") for c in cols), F.lit(0))
+    limits = [(c, n) for t, c, n in STRING_LIMITS if t == table]
+    too_long = sum((F.coalesce((F.length(c) > n).cast("int"), F.lit(0)) for c, n in limits),
+                   F.lit(0))
+    lo, hi = RATING_RANGE
+    rating = (((F.col("rating") < lo) | (F.col("rating") > hi)).cast("int")
+              if table == "reviews" else F.lit(0))
+    line = (order_line_rule().isNotNull().cast("int") if table == "order_details" else F.lit(0))
+    return (s.raw(table).groupBy("id")
+            .agg(F.count("*").alias("copies"), F.max(nulls).alias("not_null"),
+                 F.max(too_long).alias("string_length"), F.max(rating).alias("rating_range"),
+                 F.max(line).alias("order_line"))
+            .select(F.lit(table).alias("table_name"), "copies", "not_null", "string_length",
+                    "rating_range", "order_line"))
+
+
 def data_quality_report(s: Snapshot) -> DataFrame:
-    """Violation counts per (table, rule) over all checks, in one table."""
-    lines = s.order_details
-    frames = [
-        check_primary_keys(s).groupBy("table_name").agg(F.count("*").alias("violations"))
-        .withColumn("rule", F.lit("primary_key")),
-        check_unique(s).groupBy("table_name").agg(F.count("*").alias("violations"))
-        .withColumn("rule", F.lit("unique")),
-        check_not_null(s).groupBy("table_name").agg(F.count("*").alias("violations"))
-        .withColumn("rule", F.lit("not_null")),
-        check_foreign_keys(s).groupBy("table_name").agg(F.count("*").alias("violations"))
-        .withColumn("rule", F.lit("foreign_key")),
-        check_rating_range(s.reviews).agg(F.countDistinct("id").alias("violations"))
-        .withColumn("table_name", F.lit("reviews")).withColumn("rule", F.lit("rating_range")),
-        check_string_lengths(s).groupBy("table_name").agg(F.count("*").alias("violations"))
-        .withColumn("rule", F.lit("string_length")),
-        validate_order_lines(lines).agg(F.count("*").alias("violations"))
-        .withColumn("table_name", F.lit("order_details")).withColumn("rule", F.lit("order_line")),
-    ]
-    return (_union([f.select("table_name", "rule", "violations") for f in frames])
+    """Violation counts per (table, rule) over all checks, in one table.
+
+    Each table is read once for its row-level rules and primary key, once
+    per foreign key it holds and once per unique key.
+    """
+    rules = ["primary_key", "not_null", "string_length", "rating_range", "order_line"]
+    stacked = ", ".join(f"'{r}', {r}" for r in rules)
+    row_rules = (_union([_row_rule_flags(s, t) for t in SHOP_TABLES])
+                 .groupBy("table_name")
+                 .agg(F.sum((F.col("copies") > 1).cast("long")).alias("primary_key"),
+                      *[F.sum(c).cast("long").alias(c) for c in rules[1:]])
+                 .select("table_name", F.expr(f"stack({len(rules)}, {stacked}) AS (rule, violations)")))
+    frames = [row_rules]
+    frames.append(check_unique(s).groupBy("table_name").agg(F.count("*").alias("violations"))
+                  .withColumn("rule", F.lit("unique")))
+    frames.append(check_foreign_keys(s).groupBy("table_name").agg(F.count("*").alias("violations"))
+                  .withColumn("rule", F.lit("foreign_key")))
+    return (_union([f.select("table_name", "rule", F.col("violations").cast("bigint")) for f in frames])
             .filter(F.col("violations") > 0))
 
 
