@@ -50,15 +50,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     ``spark.checkpoint.dir``; a machine-local folder would be lost with the
     executor that wrote it, so an unset folder is an error there.
     """
-    current = checkpoint_dir(spark)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
-    if not spark.sparkContext.master.startswith("local"):
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    named = sc.getConf().get("spark.checkpoint.dir", None)
+    if named:
+        sc.setCheckpointDir(named)
+        return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-    local = tempfile.mkdtemp(prefix="joinery-ckpt-")
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="joinery-ckpt-"))
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
