@@ -308,7 +308,7 @@ def insert_rows(s, table: str, rows: DataFrame, as_of: dt.datetime,
     their rule); ``fail`` mode raises instead of returning rejects.
     """
     from joinery.functions.expressions import text_key
-    from joinery.model import FOREIGN_KEYS, UNIQUE_KEYS
+    from joinery.model import UNIQUE_KEYS
     from joinery.operators.ingest import admission_rules
 
     batch = apply_defaults(table, rows, as_of)

@@ -5,9 +5,9 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from joinery.model import SCHEMAS, Snapshot
+from joinery.model import Snapshot
 from joinery.operators import sales as sales_ops
-from joinery.plans import sales, streams
+from joinery.plans import streams
 from joinery.streaming import reports
 from tests.oracle import assert_same_rows
 

@@ -1,6 +1,8 @@
+import math
+
 import pytest
-from pyspark.sql import functions as F
 
+from joinery.functions.metrics import ORDER_VALUE_SQL
 from joinery.operators import reports as r
 from joinery.operators import views as v
 from joinery.plans import reports, views
@@ -61,13 +63,11 @@ def test_revenue_reconciliation_laws(spark, root):
     base = got["weekly_sales"]
     for src in ("monthly_sales", "quarterly_sales", "yearly_sales"):
         assert got[src] == pytest.approx(base, rel=1e-9)
-    _, rows = duckdb_rows(root, "SELECT SUM(order_value) FROM (" + __import__(
-        "joinery.functions.metrics", fromlist=["x"]).ORDER_VALUE_SQL + ")")
+    _, rows = duckdb_rows(root, f"SELECT SUM(order_value) FROM ({ORDER_VALUE_SQL})")
     assert got["order_value"] == pytest.approx(rows[0][0], rel=1e-9)
 
 
 def test_approx_quantiles_within_rank_bounds(spark, root):
-    from joinery.functions.metrics import ORDER_VALUE_SQL
     got = reports.approx_order_value_quantiles(spark, root).collect()
     _, rows = duckdb_rows(root, f"""
         SELECT CAST(year(o.order_date) AS INTEGER), CAST(month(o.order_date) AS INTEGER), v.order_value
@@ -76,7 +76,6 @@ def test_approx_quantiles_within_rank_bounds(spark, root):
     for y, mth, val in rows:
         by_month.setdefault((y, mth), []).append(val)
     assert len(got) == len(by_month)
-    import math
     for g in got:
         vals = sorted(by_month[(g.order_year, g.order_month)])
         n = len(vals)
