@@ -140,22 +140,22 @@ _FOLD_SCHEMA = T.StructType([T.StructField("change_id", T.LongType()),
 
 
 def _labor_fold(batches):
-    """Accept or refuse labour changes, scanning rows sorted by (product, base first, change).
+    """Accept or refuse labour changes, scanning rows sorted by (product, change).
 
-    Each product's first row carries its stored price; each later row is a
-    change, accepted when within [0.1 x, 2.0 x] of the price then in force.
-    Batches of one partition arrive in order, so the price carries across
-    batch boundaries.
+    Every row carries its product's stored price, which opens each product's
+    scan; a change is accepted when within [0.1 x, 2.0 x] of the price then in
+    force. Batches of one partition arrive in order, so the price carries
+    across batch boundaries.
     """
-    price = None
+    current, price = None, None
     for pdf in batches:
         ids, ok = [], []
-        for change_id, new, is_base in zip(pdf["change_id"].tolist(),
-                                           pdf["labor_price"].tolist(),
-                                           pdf["is_base"].tolist()):
-            if is_base:
-                price = new
-                continue
+        for product, change_id, new, stored in zip(pdf["product_id"].tolist(),
+                                                   pdf["change_id"].tolist(),
+                                                   pdf["labor_price"].tolist(),
+                                                   pdf["base_price"].tolist()):
+            if product != current:
+                current, price = product, stored
             good = not (new > price * 2.0 or new < price * 0.1)
             if good:
                 price = new
@@ -165,7 +165,51 @@ def _labor_fold(batches):
                             "labor_ok": pd.Series(ok, dtype="bool")})
 
 
-def merge_product_updates(products: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _labor_rounds(rows: DataFrame, base: DataFrame, rows_per_chunk: int) -> DataFrame:
+    """Labour verdicts for products with very many changes, without one task per product.
+
+    Guess every change accepted, then repeat: each change meets the price
+    of the latest change before it that is guessed accepted (or the stored
+    price), found with a window inside each change-id chunk plus a carry from
+    earlier chunks, and is re-judged against it. A verdict depends only on
+    earlier changes, so each round fixes at least the earliest wrong guess,
+    and when no guess changes the verdicts are the sequential ones.
+    """
+    from pyspark.sql import Window
+
+    from joinery.operators.ordering import _checkpoint
+
+    lo, hi, n = rows.agg(F.min("change_id"), F.max("change_id"), F.count("*")).first()
+    chunks = max(1, -(-n // rows_per_chunk))
+    width = max(1, -(-(hi - lo + 1) // chunks))
+    r = _checkpoint(rows.join(base, "product_id", "inner")
+                    .withColumn("_c", F.floor((F.col("change_id") - F.lit(lo)) / F.lit(width)))
+                    .withColumn("accepted", F.lit(True)))
+    inside = (Window.partitionBy("product_id", "_c").orderBy("change_id")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    earlier = (Window.partitionBy("product_id").orderBy("_c")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    while True:
+        tails = (r.groupBy("product_id", "_c")
+                 .agg(F.max_by(F.when(F.col("accepted"), F.col("labor_price")),
+                               F.when(F.col("accepted"), F.col("change_id"))).alias("_tail")))
+        carry = tails.withColumn("_carry", F.last("_tail", ignorenulls=True).over(earlier)).drop("_tail")
+        state = F.coalesce(F.col("_within"), F.col("_carry"), F.col("base_price"))
+        judged = (r.withColumn("_within", F.last(F.when(F.col("accepted"), F.col("labor_price")),
+                                                 ignorenulls=True).over(inside))
+                  .join(carry, ["product_id", "_c"], "left")
+                  .withColumn("_ok", ~((F.col("labor_price") > state * F.lit(2.0))
+                                       | (F.col("labor_price") < state * F.lit(0.1))))
+                  .drop("_within", "_carry"))
+        nxt = _checkpoint(judged)
+        changed = nxt.filter(F.col("_ok") != F.col("accepted")).limit(1).count()
+        r = nxt.drop("accepted").withColumnRenamed("_ok", "accepted")
+        if changed == 0:
+            return r.select("change_id", F.col("accepted").alias("labor_ok"))
+
+
+def merge_product_updates(products: DataFrame, changes: DataFrame, hot_rows: int = 2_000_000,
+                          rows_per_chunk: int = 500_000) -> tuple[DataFrame, DataFrame]:
     """Apply a change log to products in change_id order; return (products, refused).
 
     A NULL value leaves its column alone. A change is refused whole, and
@@ -174,24 +218,31 @@ def merge_product_updates(products: DataFrame, changes: DataFrame) -> tuple[Data
     price the product has at that moment. Only that last test depends on
     earlier changes, so only changes carrying a labour price go through the
     ordered per-product scan (one pass over partitions sorted by product and
-    change id); every other decision, and the final values
-    (the latest accepted non-NULL value per column), are plain joins and
-    aggregates.
+    change id); a product with more than ``hot_rows`` such changes is judged
+    in parallel chunks instead (``_labor_rounds``). Every other decision, and
+    the final values (the latest accepted non-NULL value per column), are
+    plain joins and aggregates.
     """
     known = products.select(F.col("id").alias("product_id"), F.lit(True).alias("_known"))
     c = changes.join(known, "product_id", "left")
     static_rule = (F.when(F.col("_known").isNull(), F.lit("unknown_product"))
                    .when(F.col("current_stock") < 0, F.lit("negative_stock")))
     c = c.withColumn("rule", static_rule).drop("_known")
-    labor = (c.filter(F.col("rule").isNull() & F.col("labor_price").isNotNull())
-             .select("product_id", "change_id", "labor_price", F.lit(False).alias("is_base")))
-    base = (products.select(F.col("id").alias("product_id"), F.lit(0).cast("bigint").alias("change_id"),
-                            "labor_price", F.lit(True).alias("is_base"))
-            .join(labor.select("product_id").distinct(), "product_id", "left_semi"))
-    fold_in = labor.unionByName(base)
-    verdicts = (fold_in.repartition("product_id")
-                .sortWithinPartitions("product_id", F.desc("is_base"), "change_id")
+    labor = c.filter(F.col("rule").isNull() & F.col("labor_price").isNotNull()).select(
+        "product_id", "change_id", "labor_price")
+    prices = products.select(F.col("id").alias("product_id"), F.col("labor_price").alias("base_price"))
+    counts = labor.groupBy("product_id").agg(F.count("*").alias("_n"))
+    hot = counts.filter(F.col("_n") > hot_rows).select("product_id")
+    hot_verdicts = None
+    if hot.limit(1).count():
+        hot_verdicts = _labor_rounds(labor.join(hot, "product_id", "left_semi"), prices,
+                                     rows_per_chunk)
+        labor = labor.join(hot, "product_id", "left_anti")
+    verdicts = (labor.join(prices, "product_id", "inner")
+                .repartition("product_id").sortWithinPartitions("product_id", "change_id")
                 .mapInPandas(_labor_fold, _FOLD_SCHEMA))
+    if hot_verdicts is not None:
+        verdicts = verdicts.unionByName(hot_verdicts)
     c = (c.join(verdicts, "change_id", "left")
          .withColumn("rule", F.coalesce(F.col("rule"),
                                         F.when(~F.col("labor_ok"), F.lit("labor_price_jump"))))

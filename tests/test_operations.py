@@ -58,7 +58,8 @@ def _brute_merge(products, changes):
     return state, refused
 
 
-def test_merge_product_updates_matches_one_at_a_time(spark):
+@pytest.mark.parametrize("hot_rows,chunk", [(2_000_000, 500_000), (5, 7), (0, 1)])
+def test_merge_product_updates_matches_one_at_a_time(spark, hot_rows, chunk):
     import random
     rng = random.Random(7)
     products = [(i, float(rng.choice([0, 10, 50, 100])), rng.randint(0, 20)) for i in range(1, 30)]
@@ -75,7 +76,7 @@ def test_merge_product_updates_matches_one_at_a_time(spark):
     cdf = spark.createDataFrame(
         [(c, p, lp, st, dt.datetime(2025, 1, 1)) for c, p, lp, st in changes],
         SCHEMAS["product_updates"]).dropDuplicates(["change_id"])
-    out, refused = ch.merge_product_updates(pdf, cdf)
+    out, refused = ch.merge_product_updates(pdf, cdf, hot_rows=hot_rows, rows_per_chunk=chunk)
     got_state = {r.id: [r.labor_price, r.current_stock] for r in out.collect()}
     got_refused = {r.change_id: r.rule for r in refused.collect()}
     assert got_state == expected_state
