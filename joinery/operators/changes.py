@@ -63,12 +63,11 @@ def allocate_ids(new: DataFrame, order_col: str, base: DataFrame | int,
     if buckets == 1:
         bucketed = new.withColumn("_bucket", F.lit(0))
     else:
-        from joinery.session import ensure_checkpoint_dir
-        ensure_checkpoint_dir(new.sparkSession)
+        from joinery.session import checkpoint
         # Range partitions are consecutive ranges of order_col, numbered in
         # order; checkpointing fixes them so sizes and numbering agree.
-        bucketed = (new.repartitionByRange(buckets, order_col)
-                    .withColumn("_bucket", F.spark_partition_id()).checkpoint())
+        bucketed = checkpoint(new.repartitionByRange(buckets, order_col)
+                              .withColumn("_bucket", F.spark_partition_id()))
     sizes = bucketed.groupBy("_bucket").agg(F.count("*").alias("_n"))
     offsets = sizes.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_bucket")
@@ -177,12 +176,12 @@ def _labor_rounds(rows: DataFrame, base: DataFrame, rows_per_chunk: int) -> Data
     """
     from pyspark.sql import Window
 
-    from joinery.operators.ordering import _checkpoint
+    from joinery.session import checkpoint
 
     lo, hi, n = rows.agg(F.min("change_id"), F.max("change_id"), F.count("*")).first()
     chunks = max(1, -(-n // rows_per_chunk))
     width = max(1, -(-(hi - lo + 1) // chunks))
-    r = _checkpoint(rows.join(base, "product_id", "inner")
+    r = checkpoint(rows.join(base, "product_id", "inner")
                     .withColumn("_c", F.floor((F.col("change_id") - F.lit(lo)) / F.lit(width)))
                     .withColumn("accepted", F.lit(True)))
     inside = (Window.partitionBy("product_id", "_c").orderBy("change_id")
@@ -201,7 +200,7 @@ def _labor_rounds(rows: DataFrame, base: DataFrame, rows_per_chunk: int) -> Data
                   .withColumn("_ok", ~((F.col("labor_price") > state * F.lit(2.0))
                                        | (F.col("labor_price") < state * F.lit(0.1))))
                   .drop("_within", "_carry"))
-        nxt = _checkpoint(judged)
+        nxt = checkpoint(judged)
         changed = nxt.filter(F.col("_ok") != F.col("accepted")).limit(1).count()
         r = nxt.drop("accepted").withColumnRenamed("_ok", "accepted")
         if changed == 0:

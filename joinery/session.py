@@ -68,3 +68,9 @@ def work_dir(spark: SparkSession, job: str) -> str:
     root = ensure_checkpoint_dir(spark)
     path = os.path.join(root, "joinery-runs", job, uuid.uuid4().hex)
     return path
+
+
+def checkpoint(df):
+    """Cut a plan's lineage with a reliable checkpoint in the session's checkpoint folder."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
