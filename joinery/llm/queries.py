@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from joinery.llm import mixing, packing, quality, tokens, toxicity, urls
+from joinery.llm import mixing, neardup, packing, quality, tokens, toxicity, urls
 
 # Host, path and verdict of the URL rules.
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -44,3 +44,8 @@ def count_tokens(spark: SparkSession, root: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document, learned from the labelled ones that are not held out."""
     return toxicity.score_toxicity(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that are copies or near copies of each other."""
+    return neardup.near_duplicates(table(spark, root, "documents"))
