@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from joinery.llm import mixing, neardup, packing, quality, tokens, toxicity, urls
+from joinery.llm import mixing, neardup, packing, quality, repeats, tokens, toxicity, urls
 
 # Host, path and verdict of the URL rules.
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -49,3 +49,8 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that are copies or near copies of each other."""
     return neardup.near_duplicates(table(spark, root, "documents"))
+
+
+def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without its 100-byte strings that occur earlier."""
+    return repeats.remove_repeats(table(spark, root, "documents")).drop("kept")
