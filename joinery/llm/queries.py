@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joinery.llm import mixing, neardup, packing, quality, repeats, tokens, topk, toxicity, urls
+from joinery.llm import extract, mixing, neardup, packing, quality, repeats, tokens, topk, toxicity, urls
 
 # Host, path and verdict of the URL rules.
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -54,9 +54,14 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without its 100-byte strings that occur earlier."""
-    return repeats.remove_repeats(table(spark, root, "documents")).drop("kept")
+    return repeats.remove_repeats(table(spark, root, "documents")).drop("text")
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 best matches of every 20th embedding."""
     return topk.top_k(table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def extract_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page."""
+    return extract.extract_text(table(spark, root, "pages"))

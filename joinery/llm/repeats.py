@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from joinery.llm.neardup import mix
 from joinery.llm.tables import stored
@@ -296,19 +297,20 @@ def compare_runs(cut: DataFrame, length: int, per_piece: int) -> DataFrame:
     return cut.mapInArrow(run, "doc_id long, start int, count int, digest_a long, digest_b long")
 
 
-def packed(docs: DataFrame) -> DataFrame:
-    """Documents with their texts as compressed bytes, to travel in a shuffle."""
+def packed(docs: DataFrame, *also: str) -> DataFrame:
+    """Documents with their texts as compressed bytes, to travel in a shuffle, and the columns ``also``."""
+    docs = docs.select("doc_id", "text", *also)
+
     def run(batches):
         from zstandard import ZstdCompressor
         squeeze = ZstdCompressor(level=1).compress
         for batch in batches:
-            ids, texts = columns(batch, "doc_id", "text")
-            for lo, hi in slices([t or "" for t in texts]):
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array(ids[lo:hi], pa.int64()),
-                    "packed": pa.array([squeeze((t or "").encode()) for t in texts[lo:hi]], pa.binary())})
+            texts = [squeeze((t or "").encode()) for t in columns(batch, "text")[0]]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary()), *batch.columns[2:]],
+                                             ["doc_id", "packed", *also])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, packed binary")
+    fields = [StructField("doc_id", LongType()), StructField("packed", BinaryType()), *(docs.schema[c] for c in also)]
+    return docs.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(run, StructType(fields))
 
 
 def repeated_spans(docs: DataFrame, length: int = 100, per_piece: int = RUNS_PER_PIECE) -> DataFrame:
@@ -354,33 +356,38 @@ def merged(spans: list[dict], length: int, size: int) -> list[tuple[int, int]]:
     return out
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, per_piece: int = RUNS_PER_PIECE) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, per_piece: int = RUNS_PER_PIECE, also: tuple[str, ...] = ()) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts earlier.
 
     Earlier means in a document with a smaller doc_id, or earlier in the same
     one; strings are judged on the whole input, and never cross documents.
     Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs),
-    kept_sha256 and kept (the remaining UTF-8 bytes), one row per input row.
-    Null texts count as empty, and texts shorter than ``length`` stay whole.
-    Rows under one doc_id are the same document. Other columns are ignored.
+    kept_sha256 (of the remaining UTF-8 bytes), text (those bytes, without any
+    character that a cut left incomplete) and the columns ``also`` of ``docs``,
+    one row per input row. Null texts count as empty, and texts shorter than
+    ``length`` stay whole. Rows under one doc_id are the same document.
     """
     spans = (repeated_spans(docs, length, per_piece).groupBy("doc_id")
              .agg(F.collect_list(F.struct("start", "count")).alias("spans")))
+    numbers = ("doc_id", "n_bytes", "n_removed", "n_spans")
 
     def run(batches):
         from zstandard import ZstdDecompressor
         open_text = ZstdDecompressor().decompress
         for batch in batches:
-            ids, texts, found = columns(batch, "doc_id", "packed", "spans")
             rows = []
-            for doc_id, data, places in zip(ids, texts, found):
+            for doc_id, data, places in zip(*columns(batch, "doc_id", "packed", "spans")):
                 text = open_text(data)
                 gone = merged(places or [], length, len(text))
                 kept = b"".join(text[a:b] for a, b in zip([0, *(b for _, b in gone)], [*(a for a, _ in gone), len(text)]))
-                rows.append((doc_id, len(text), len(text) - len(kept), len(gone), sha256(kept).hexdigest(), kept))
+                rows.append((doc_id, len(text), len(text) - len(kept), len(gone), sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
+            cells = zip(*rows) if rows else [[]] * 6
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (*[pa.int64()] * 4, pa.string(), pa.binary()))],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
-
-    return packed(docs).join(spans, "doc_id", "left").mapInArrow(
-        run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+                [pa.array(c, t) for c, t in zip(cells, (*[pa.int64()] * 4, pa.string(), pa.string()))]
+                + [batch.column(batch.schema.get_field_index(c)) for c in also],
+                [*numbers, "kept_sha256", "text", *also])
+
+    texts = packed(docs, *also)
+    fields = [*(StructField(c, LongType()) for c in numbers), StructField("kept_sha256", StringType()),
+              StructField("text", StringType()), *(texts.schema[c] for c in also)]
+    return texts.join(spans, "doc_id", "left").mapInArrow(run, StructType(fields))
