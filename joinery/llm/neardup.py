@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from joinery.llm.tables import stored
+from joinery.llm.tables import packed, stored, unpack
 from joinery.llm.text import columns, slices
 
 BANDS, ROWS_PER_BAND = 32, 4
 SKETCH_BITS = 512
-PICKS = 5
+PICKS = 7
 FOLD = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 SLICE = 300_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -34,9 +34,9 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> U64(31))
 
 
-def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
+def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     """Sorted distinct 64-bit hashes of each text's runs of ``width`` words."""
-    rows = [(t or "").encode().translate(FOLD).split() for t in texts]
+    rows = [t.translate(FOLD).split() for t in texts]
     words = [w for row in rows for w in row]
     if not words:
         return [np.zeros(0, U64) for _ in rows]
@@ -82,7 +82,7 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
         own, sample = seeds(), np.arange(BANDS * ROWS_PER_BAND, dtype=U64)
         for batch in batches:
             ids, texts = columns(batch, "doc_id", "text")
-            texts = [t or "" for t in texts]
+            texts = [(t or "").encode() for t in texts]
             for lo, hi in slices(texts, SLICE):
                 out = []
                 for doc_id, found in zip(ids[lo:hi], shingle_sets(texts[lo:hi], width)):
@@ -134,25 +134,36 @@ def components(links: DataFrame) -> DataFrame:
                        .select("node", F.coalesce("next", "root").alias("root")).filter("node != root").distinct())
 
 
-def candidate_pairs(nodes: DataFrame, near: float) -> DataFrame:
-    """Pairs (a, b, first) of nodes that share a band and whose sketches are alike.
+def shared_bands(nodes: DataFrame) -> DataFrame:
+    """(band, id, low) of the nodes whose band key others have too; low is the smallest id among them."""
+    banded = nodes.select("id", F.explode("bands").alias("band"))
+    buckets = stored(banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+                     .filter("low < high").drop("high"))
+    return stored(banded.join(buckets, "band"))
 
-    Each bucket of equal band keys pairs its members with a few of them: the
-    smallest id (``first``), the largest, and ``PICKS`` more picked by hashes
-    that differ between bands. So pairs grow with the rows, not with their square.
+
+def sifted(pairs: DataFrame, nodes: DataFrame, near: float) -> DataFrame:
+    """The distinct pairs (a, b) whose sketches are alike."""
+    sketch_a, sketch_b = (nodes.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
+    return (pairs.filter("a != b").distinct().join(sketch_a, "a").join(sketch_b, "b")
+            .filter(alike(F.col("sketch_a"), F.col("sketch_b"), near)).select("a", "b"))
+
+
+def pairs_apart(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs of nodes that share a band but lie in different components.
+
+    In each bucket that still has several components, the nodes are paired
+    with ``PICKS`` of them, picked by hashes that differ between bands, so
+    pairs grow with the rows and not with their square.
     """
-    banded = stored(nodes.select("id", F.explode("bands").alias("band")))
-    picks = [F.min_by("id", F.xxhash64("id", "band", F.lit(i))) for i in range(PICKS)]
-    buckets = stored(banded.groupBy("band").agg(F.min("id").alias("low"), F.array(F.max("id"), *picks).alias("others"))
-                     .filter("low < others[0]"))
-    hubs = F.explode(F.concat(F.array(F.struct(F.col("low").alias("b"), F.lit(True).alias("first"))),
-                              F.transform(F.array_distinct("others"), lambda i: F.struct(i.alias("b"), F.lit(False).alias("first")))))
-    pairs = (banded.join(buckets, "band").select("id", hubs.alias("hub")).select(F.col("id").alias("a"), "hub.*")
-             .filter("a != b").groupBy("a", "b").agg(F.max("first").alias("first")))
-    sketches = nodes.select("id", "sketch")
-    return (pairs.join(sketches.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
-            .join(sketches.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
-            .filter(alike(F.col("sketch_a"), F.col("sketch_b"), near)).select("a", "b", "first"))
+    rooted = stored(shared.select("band", "id").join(roots.withColumnRenamed("node", "id"), "id", "left")
+                    .withColumn("root", F.coalesce("root", "id")))
+    picks = [F.min_by(F.struct("id", "root"), F.xxhash64("id", "band", F.lit(i))) for i in range(PICKS)]
+    split = stored(rooted.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most"),
+                                             F.array(*picks).alias("picks")).filter("least < most"))
+    return (rooted.join(split.select("band", "picks"), "band")
+            .select(F.col("id").alias("a"), "root", F.explode(F.array_distinct("picks")).alias("other"))
+            .filter("root != other.root").select("a", F.col("other.id").alias("b")))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -174,32 +185,31 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
 
     Texts with equal sets form one class, which its smallest id stands for, so
     large groups of copies cost no comparisons. Two rounds follow: pairs with
-    each bucket's first member, then those of the other pairs that still lie
-    in different components.
+    each bucket's first member, then pairs of other members where a bucket
+    still has several components.
     """
     sketched = stored(sketch_documents(docs, width))
     digest = ["digest_a", "digest_b"]
     classes = stored(sketched.filter("n_shingles > 0").groupBy(digest).agg(F.min("doc_id").alias("id")))
     nodes = stored(sketched.select(*digest, "bands", "sketch", F.col("doc_id").alias("id")).dropDuplicates(["id"])
                    .join(classes.select("id"), "id", "left_semi"))
-    pairs = stored(candidate_pairs(nodes, percent / 100 - 0.15))
+    shared, near = shared_bands(nodes), percent / 100 - 0.15
 
     def run(batches):
         for batch in batches:
-            ids, texts = columns(batch, "doc_id", "text")
-            for lo, hi in slices([t or "" for t in texts], SLICE):
+            ids, texts = columns(batch, "doc_id", "packed")
+            texts = [unpack(t) for t in texts]
+            for lo, hi in slices(texts, SLICE):
                 found = [x.astype(np.int64) for x in shingle_sets(texts[lo:hi], width)]
                 yield pa.RecordBatch.from_pydict({"id": pa.array(ids[lo:hi], pa.int64()),
                                                   "shingles": pa.array(found, pa.list_(pa.int64()))})
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(run, "id long, shingles array<long>"))
-    links = stored(confirmed(pairs.filter("first"), sets, percent))
-    roots = components(links)
-    root_a, root_b = (roots.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab")
-    apart = (pairs.filter("not first").join(root_a, "a", "left").join(root_b, "b", "left")
-             .filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")))
-    roots = components(links.unionByName(confirmed(apart, sets, percent)))
+    texts = packed(docs).join(shared.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sets = stored(texts.mapInArrow(run, "id long, shingles array<long>"))
+    first = sifted(shared.select(F.col("id").alias("a"), F.col("low").alias("b")), nodes, near)
+    links = stored(confirmed(first, sets, percent))
+    others = sifted(pairs_apart(shared, components(links)), nodes, near)
+    roots = components(links.unionByName(confirmed(others, sets, percent)))
 
     labelled = stored(classes.join(roots.withColumnRenamed("node", "id"), "id", "left")
                       .select(*digest, F.coalesce("root", "id").alias("component_id")))

@@ -16,10 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from joinery.llm.neardup import mix
-from joinery.llm.tables import stored
+from joinery.llm.tables import packed, stored, unpack
 from joinery.llm.text import columns, slices
 
 GRAM = 32
@@ -297,22 +297,6 @@ def compare_runs(cut: DataFrame, length: int, per_piece: int) -> DataFrame:
     return cut.mapInArrow(run, "doc_id long, start int, count int, digest_a long, digest_b long")
 
 
-def packed(docs: DataFrame, *also: str) -> DataFrame:
-    """Documents with their texts as compressed bytes, to travel in a shuffle, and the columns ``also``."""
-    docs = docs.select("doc_id", "text", *also)
-
-    def run(batches):
-        from zstandard import ZstdCompressor
-        squeeze = ZstdCompressor(level=1).compress
-        for batch in batches:
-            texts = [squeeze((t or "").encode()) for t in columns(batch, "text")[0]]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary()), *batch.columns[2:]],
-                                             ["doc_id", "packed", *also])
-
-    fields = [StructField("doc_id", LongType()), StructField("packed", BinaryType()), *(docs.schema[c] for c in also)]
-    return docs.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(run, StructType(fields))
-
-
 def repeated_spans(docs: DataFrame, length: int = 100, per_piece: int = RUNS_PER_PIECE) -> DataFrame:
     """Runs of windows (doc_id, start, count) that repeat an earlier window of the corpus."""
     runs = named_runs(docs, length).repartition("name").sortWithinPartitions("name", "content", "doc_id", "start")
@@ -321,11 +305,9 @@ def repeated_spans(docs: DataFrame, length: int = 100, per_piece: int = RUNS_PER
              .agg(F.collect_list(F.struct("name", "piece", "start", "count")).alias("spots")))
 
     def cut(batches):
-        from zstandard import ZstdDecompressor
-        open_text = ZstdDecompressor().decompress
         for batch in batches:
             for doc_id, data, places in zip(*columns(batch, "doc_id", "packed", "spots")):
-                text = open_text(data)
+                text = unpack(data)
                 rows = [(p["name"], p["piece"], doc_id, p["start"], p["count"],
                          text[p["start"]:p["start"] + p["count"] + length - 1]) for p in places]
                 yield pa.RecordBatch.from_arrays(
@@ -372,12 +354,10 @@ def remove_repeats(docs: DataFrame, length: int = 100, per_piece: int = RUNS_PER
     numbers = ("doc_id", "n_bytes", "n_removed", "n_spans")
 
     def run(batches):
-        from zstandard import ZstdDecompressor
-        open_text = ZstdDecompressor().decompress
         for batch in batches:
             rows = []
             for doc_id, data, places in zip(*columns(batch, "doc_id", "packed", "spans")):
-                text = open_text(data)
+                text = unpack(data)
                 gone = merged(places or [], length, len(text))
                 kept = b"".join(text[a:b] for a, b in zip([0, *(b for _, b in gone)], [*(a for a, _ in gone), len(text)]))
                 rows.append((doc_id, len(text), len(text) - len(kept), len(gone), sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
