@@ -36,8 +36,3 @@ def text_key(col) -> Column:
     """Comparison key for text that ignores case and trailing blanks."""
     c = F.col(col) if isinstance(col, str) else col
     return F.lower(F.rtrim(c))
-
-
-def coalesce_zero(col, zero=0) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(c, F.lit(zero))

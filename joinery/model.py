@@ -151,7 +151,7 @@ def table_path(root: str, table: str) -> str:
 class Snapshot:
     """A set of shop tables read from one folder, loaded lazily by name.
 
-    ``raw(name)`` is the table as stored; attribute access gives the table
+    ``raw(name)`` is the table as stored or replaced; attribute access gives the table
     with repeated deliveries of one key collapsed to a single row.
     """
 
@@ -161,6 +161,8 @@ class Snapshot:
     clean: dict[str, DataFrame] = field(default_factory=dict)
 
     def raw(self, name: str) -> DataFrame:
+        if name in self.clean:
+            return self.clean[name]
         if name not in self.tables:
             if self.root is None:
                 raise KeyError(name)

@@ -363,8 +363,9 @@ def insert_rows(s, table: str, rows: DataFrame, as_of: dt.datetime,
 
     batch = apply_defaults(table, rows, as_of)
     existing = s.table(table)
-    merged = s.with_tables(**{table: existing.unionByName(batch)})
-    checked = admission_rules(merged, table).join(batch.select("id"), "id", "left_semi")
+    both = (existing.withColumn("_new", F.lit(False))
+            .unionByName(batch.withColumn("_new", F.lit(True))))
+    checked = admission_rules(s.with_tables(**{table: both}), table).filter("_new").drop("_new")
     taken = (existing.select("id").unionAll(batch.select("id"))
              .groupBy("id").agg((F.count("*") > 1).alias("_taken")))
     checked = (checked.join(taken, "id", "left")
@@ -392,12 +393,15 @@ def update_rows(s, table: str, changes: DataFrame,
     """A checked UPDATE by id: ``changes`` holds ``id`` and the columns it sets.
 
     Changed rows are checked as they would stand after the update against
-    the schema's rules (a unique key is checked for the changed rows only), then against the update rules: stock may not go
+    the schema's rules (a changed row may not take a unique key that any other
+    row holds), then against the update rules: stock may not go
     below 0 and a labour price may not more than double or fall below a
     tenth of the stored one (products), and the order-line rule holds
     (order lines). Unknown ids are ignored. Returns (updated table,
     rejected rows with their rule).
     """
+    from joinery.functions.expressions import text_key
+    from joinery.model import UNIQUE_KEYS
     from joinery.operators.ingest import admission_rules
     from joinery.operators.quality import labor_jump
 
@@ -410,6 +414,16 @@ def update_rows(s, table: str, changes: DataFrame,
     others = existing.join(changes.select("id"), "id", "left_anti")
     merged = s.with_tables(**{table: others.unionByName(after)})
     checked = admission_rules(merged, table).join(changes.select("id"), "id", "left_semi")
+    for t, rule, cols, text in UNIQUE_KEYS:
+        if t != table or not set(cols) & set(setting):
+            continue
+        keys = [(text_key(c) if text else F.col(c)).alias(f"_k{i}") for i, c in enumerate(cols)]
+        names = [f"_k{i}" for i in range(len(cols))]
+        shared = (others.unionByName(after).select(*keys).groupBy(*names)
+                  .agg((F.count("*") > 1).alias("_shared")))
+        checked = (checked.select("*", *keys).join(shared, names, "left")
+                   .withColumn("rule", F.coalesce("rule", F.when(F.col("_shared"), F.lit("unique"))))
+                   .drop("_shared", *names))
     if table == "products":
         old = existing.select("id", F.col("labor_price").alias("old_labor_price"))
         checked = (checked.join(old, "id", "left")
@@ -424,3 +438,30 @@ def update_rows(s, table: str, changes: DataFrame,
     cols = [f.name for f in SCHEMAS[table].fields]
     kept_old = existing.join(accepted.select("id"), "id", "left_anti")
     return kept_old.unionByName(accepted.select(*cols)), rejected
+
+
+def restate_products(products: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each logged product's values after one update to its latest logged ones.
+
+    The latest value of a column is its last that is not NULL, by change id; a
+    column with none keeps the stored value. An update counts whole or not at
+    all: ``rule`` tells why it was refused (unknown_product, negative_stock or
+    labor_price_jump).
+    """
+    from joinery.operators.quality import labor_jump
+
+    def latest(column: str):
+        return F.max_by(column, F.when(F.col(column).isNotNull(), F.col("change_id"))).alias(f"new_{column}")
+
+    logged = updates.groupBy("product_id").agg(latest("labor_price"), latest("current_stock"))
+    stored = products.select(F.col("id").alias("product_id"), "labor_price", "current_stock", F.lit(True).alias("known"))
+    both = (logged.join(stored, "product_id", "left")
+            .withColumn("new_labor_price", F.coalesce("new_labor_price", "labor_price"))
+            .withColumn("new_current_stock", F.coalesce("new_current_stock", "current_stock")))
+    rule = (F.when(F.col("known").isNull(), "unknown_product")
+            .when(F.col("new_current_stock") < 0, "negative_stock")
+            .when(labor_jump("new_labor_price", "labor_price"), "labor_price_jump"))
+    both = both.withColumn("rule", rule)
+    after = [F.when(F.col("rule").isNull(), F.col(f"new_{c}")).otherwise(F.col(c)).alias(c)
+             for c in ("labor_price", "current_stock")]
+    return both.select("product_id", "rule", *after)

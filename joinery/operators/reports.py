@@ -71,7 +71,7 @@ def production_schedule(production_orders: DataFrame, products: DataFrame) -> Da
                     F.timestamp_add("HOUR", F.col("total_hours"),
                                     F.col("order_date").cast("timestamp_ntz"))
                     .alias("estimated_finish"))
-            .orderBy("order_date"))
+            .orderBy("order_date", "production_order_id"))
 
 
 def capacity_overload_days(production_orders: DataFrame, products: DataFrame,
@@ -217,17 +217,39 @@ def approx_order_value_quantiles(orders: DataFrame, lines: DataFrame, accuracy:
                     F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
 
 
-def approx_distinct_buyers(lines: DataFrame, orders: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_buyers(lines: DataFrame, orders: DataFrame, precision: int = 14) -> DataFrame:
     """Approximate number of distinct customers who ordered each product.
 
-    A HyperLogLog++ sketch per product merges map-side, so a product holding
-    a large share of the lines costs no more than any other. Repeated lines
+    A HyperLogLog sketch per product merges map-side and grows only with its
+    buyers, so neither a hot product nor many small ones cost much. Repeated lines
     cannot change a distinct count, so they need no de-duplication.
     """
     o = orders.select(F.col("id").alias("order_id"), "customer_id")
     return (lines.select("order_id", "product_id").join(o, "order_id", "inner")
             .groupBy("product_id")
-            .agg(F.approx_count_distinct("customer_id", rsd).alias("buyers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", precision)).alias("buyers")))
+
+
+def supplier_spend(production_orders: DataFrame, elements: DataFrame, parts: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Units and value of the parts that open production consumes, per supplier and month."""
+    made = (production_orders.groupBy("product_id", F.year("order_date").alias("year"), F.month("order_date").alias("month"))
+            .agg(F.sum("quantity").alias("made")))
+    used = (made.join(elements.select("product_id", "parts_id", "quantity"), "product_id")
+            .join(parts.select(F.col("id").alias("parts_id"), "supplier_id", "unit_price"), "parts_id")
+            .withColumn("units", F.col("made") * F.col("quantity")))
+    spent = used.groupBy("supplier_id", "year", "month").agg(
+        F.sum("units").cast("bigint").alias("parts_quantity"), F.sum(F.col("units") * F.col("unit_price")).alias("spend"))
+    names = suppliers.select(F.col("id").alias("supplier_id"), "supplier_name")
+    return spent.join(names, "supplier_id", "left").select("supplier_id", "year", "month", "supplier_name", "parts_quantity", "spend")
+
+
+SUPPLIER_SPEND_SQL = """
+SELECT pa.supplier_id, year(o.order_date) AS year, month(o.order_date) AS month, any_value(s.supplier_name) AS supplier_name,
+       CAST(SUM(o.quantity * e.quantity) AS BIGINT) AS parts_quantity, SUM(o.quantity * e.quantity * pa.unit_price) AS spend
+FROM production_orders o JOIN product_elements e ON e.product_id = o.product_id JOIN parts pa ON pa.id = e.parts_id
+LEFT JOIN suppliers s ON s.id = pa.supplier_id
+GROUP BY 1, 2, 3
+"""
 
 
 def quote_availability(requests: DataFrame, products: DataFrame, elements: DataFrame,

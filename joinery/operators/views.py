@@ -50,7 +50,7 @@ def purchase_history(orders, customers, lines, products) -> DataFrame:
             .select("line_id", full_name().alias("customer_name"), "order_date", "product_name",
                     "quantity", F.col("unit_price").alias("base_unit_price"), "discount",
                     line_total().alias("line_total"))
-            .orderBy(F.col("order_date").desc_nulls_last()))
+            .orderBy(F.col("order_date").desc_nulls_last(), "line_id"))
 
 
 def product_sales_volume(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -114,3 +114,9 @@ def inventory_value(spark: SparkSession, root: str) -> DataFrame:
     """Units on hand per category at current cost and price."""
     s = Snapshot(spark, root)
     return r.inventory_value(s.products, s.categories, s.product_elements, s.parts)
+
+
+def supplier_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Parts that open production consumes, per supplier and month."""
+    s = Snapshot(spark, root)
+    return r.supplier_spend(s.production_orders, s.product_elements, s.parts, s.suppliers)

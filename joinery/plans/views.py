@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from joinery.model import Snapshot
 from joinery.operators import views as v
@@ -54,3 +55,17 @@ def product_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Reviews with product and customer names."""
     s = Snapshot(spark, root)
     return v.product_reviews(s.reviews, s.products, s.customers)
+
+
+def supplier_parts_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier price list."""
+    s = Snapshot(spark, root)
+    return v.supplier_parts_cost(s.parts, s.suppliers)
+
+
+def shipments_status(spark: SparkSession, root: str) -> DataFrame:
+    """Order, carrier and destination of every shipment; carriers are named on the shipments themselves."""
+    s = Snapshot(spark, root)
+    named = spark.read.parquet(f"{root}/shipments.parquet")
+    shippers = named.groupBy(F.col("shipper_id").alias("id")).agg(F.max("shipper_name").alias("shipper_name"))
+    return v.shipments_status(s.shipments, s.shop_orders, shippers, s.addresses)

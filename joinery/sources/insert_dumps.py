@@ -61,6 +61,8 @@ def _decode(token: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.DateType):
         value = F.coalesce(F.try_to_date(text, "M/d/yyyy"),
                            F.try_to_date(text, "yyyy-MM-dd"))
+    elif isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        value = F.coalesce(F.try_to_date(text, "M/d/yyyy").cast(kind), text.try_cast(kind))
     elif isinstance(kind, T.StringType):
         value = text
     else:

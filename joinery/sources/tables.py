@@ -14,16 +14,11 @@ from pyspark.sql import functions as F
 from joinery.model import DATED_TABLES, SCHEMAS, SORT_KEYS, table_path
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one table with its declared schema; no inference."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-
-
 def write_table(df: DataFrame, root: str, name: str) -> str:
     """Write a table as typed Parquet under ``root``.
 
     Dated tables are partitioned by the year of their date so date filters
-    prune whole folders; the others are sorted within files on the key their
+    prune whole folders, and a large year is written by several tasks; the others are sorted within files on the key their
     lookups use, which tightens Parquet min/max statistics for row-group
     skipping. Returns the written path.
     """
@@ -31,7 +26,7 @@ def write_table(df: DataFrame, root: str, name: str) -> str:
     writer_df = df
     if name in DATED_TABLES:
         writer_df = df.withColumn("year", F.year(F.col(DATED_TABLES[name])))
-        (writer_df.repartition("year").sortWithinPartitions(DATED_TABLES[name])
+        (writer_df.hint("rebalance", "year").sortWithinPartitions("year", DATED_TABLES[name])
          .write.mode("errorifexists").partitionBy("year").parquet(path))
         return path
     keys = SORT_KEYS.get(name)

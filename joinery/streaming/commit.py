@@ -3,8 +3,9 @@
 A micro-batch may run more than once: after a failure, Spark replays the
 epoch whose commit it did not record. Each attempt therefore writes its
 tables into a folder of its own, and the epoch becomes visible only when a
-commit marker naming that folder is written. A replayed epoch whose marker
-exists is skipped; an attempt that died before its marker is simply never
+commit marker naming that folder is complete. Each try writes its marker to a
+folder of its own, so one cut short does not stand in the way of the next. A
+replayed epoch with a complete marker is skipped; an attempt that died before its marker is simply never
 read. Nothing is ever deleted or overwritten.
 """
 
@@ -57,7 +58,7 @@ class EpochLog:
         return f"{self.root}/commits/e{epoch:012d}"
 
     def committed(self, epoch: int) -> bool:
-        return path_exists(self.spark, self._marker(epoch) + "/_SUCCESS")
+        return glob_exists(self.spark, self._marker(epoch) + "/*/_SUCCESS")
 
     def new_attempt(self, epoch: int) -> str:
         return f"{self.root}/attempts/e{epoch:012d}/{uuid.uuid4().hex}"
@@ -66,12 +67,14 @@ class EpochLog:
         """Make an attempt's outputs visible, with optional whole-number facts about the epoch."""
         schema = "epoch bigint, attempt string" + "".join(f", {k} bigint" for k in facts)
         row = (epoch, attempt, *facts.values())
-        self.spark.createDataFrame([row], schema).coalesce(1).write.parquet(self._marker(epoch))
+        self.spark.createDataFrame([row], schema).coalesce(1).write.parquet(
+            f"{self._marker(epoch)}/{uuid.uuid4().hex}")
 
     def commits(self) -> DataFrame | None:
-        if not path_exists(self.spark, f"{self.root}/commits"):
-            return None
-        return self.spark.read.parquet(f"{self.root}/commits/e*")
+        """One row per committed epoch; markers whose writing was cut short are left out."""
+        fs, pattern = _fs(self.spark, f"{self.root}/commits/e*/*/_SUCCESS")
+        done = [str(f.getPath().getParent()) for f in fs.globStatus(pattern) or []]
+        return self.spark.read.parquet(*done) if done else None
 
     def last_epoch(self) -> int | None:
         commits = self.commits()

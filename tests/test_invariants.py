@@ -40,13 +40,12 @@ def test_placement_keeps_stock_and_capacity(spark, small_root):
     assert all(after[i] >= 0 for i in after if before[i] >= 0)
     assert all(after[i] <= max(before[i], 0) for i in after)
     hours = s.products.select(F.col("id").alias("product_id"), "production_time_hours")
-    new = production.join(s.production_orders.select("id"), "id", "left_anti")
     old_load = {r.order_date: r.h for r in s.production_orders.join(hours, "product_id")
                 .groupBy("order_date").agg(F.sum(F.col("quantity") * F.col("production_time_hours"))
                                            .alias("h")).collect()}
-    for r in (new.join(hours, "product_id").groupBy("order_date")
+    for r in (production.join(hours, "product_id").groupBy("order_date")
               .agg(F.sum(F.col("quantity") * F.col("production_time_hours")).alias("h")).collect()):
         assert old_load.get(r.order_date, 0) + r.h <= 160 or r.h == 0
     accepted = outcomes.filter(F.col("status") != "rejected").count()
-    assert orders.count() == s.shop_orders.count() + accepted
-    assert lines.count() == s.order_details.count() + accepted
+    assert orders.count() == accepted
+    assert lines.count() == accepted

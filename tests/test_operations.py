@@ -3,9 +3,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from joinery.model import SCHEMAS
+from joinery.model import SCHEMAS, Snapshot
 from joinery.operators import changes as ch
 from joinery.operators import procedures as pr
+from joinery.operators.ordering import place_orders
 from joinery.plans import operations as ops
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
@@ -176,3 +177,43 @@ def test_update_rows_guards_stock_and_labour(spark):
     table, rejected = ch.update_rows(s, "products", ok, "fail")
     stool = table.filter("id = 1").first()
     assert (stool.labor_price, stool.current_stock) == (200.0, 0) and table.count() == 2
+
+
+def test_restate_products_matches_sql(spark, root):
+    assert_same_rows(ops.restate_products(spark, root), root, ops.RESTATE_PRODUCTS_SQL, ["product_id"])
+
+
+def test_supplier_spend_matches_sql(spark, root):
+    from joinery.operators.reports import SUPPLIER_SPEND_SQL
+    from joinery.plans.reports import supplier_spend
+    assert_same_rows(supplier_spend(spark, root), root, SUPPLIER_SPEND_SQL, ["supplier_id", "year", "month"])
+
+
+def test_placement_adds_one_line_per_accepted_request(spark, small_root):
+    """An orphan line that already points at the next order id is not published again."""
+    s = Snapshot(spark, small_root)
+    free = s.shop_orders.agg(F.max("id")).first()[0] + 1
+    orphan = s.order_details.limit(1).withColumn("order_id", F.lit(free).cast("bigint")).withColumn("id", F.lit(10**9).cast("bigint"))
+    s = s.with_tables(order_details=s.order_details.unionByName(orphan))
+    outcomes, _, orders, lines, _, _ = place_orders(s, s.order_requests.limit(50))
+    assert lines.count() == orders.count() == outcomes.filter("order_id is not null").count()
+    assert lines.filter("id <= 1000000000").isEmpty()
+
+
+def test_update_refuses_a_taken_email(spark, small_root):
+    s = Snapshot(spark, small_root)
+    mail = s.customers.filter("id = 5").first().email
+    _, rejected = ch.update_rows(s, "customers", spark.createDataFrame([(1, mail)], "id bigint, email string"), "quarantine")
+    assert [(r.id, r.rule) for r in rejected.collect()] == [(1, "unique")]
+
+
+def test_insert_sees_parents_added_before_and_returns_only_its_own_rows(spark, small_root):
+    s = Snapshot(spark, small_root)
+    new = spark.createDataFrame([(10**8, 1)], "id bigint, customer_id bigint")
+    orders, _ = ch.insert_rows(s, "shop_orders", new, dt.datetime(2025, 1, 1))
+    line = spark.createDataFrame([(10**9, 1, 10**8, 2)], "id bigint, product_id bigint, order_id bigint, quantity int")
+    _, rejected = ch.insert_rows(s.with_tables(shop_orders=orders), "order_details", line, dt.datetime(2025, 1, 1), "quarantine")
+    assert rejected.isEmpty()
+    taken = spark.createDataFrame([(1, "Made-up category")], "id bigint, category_name string")
+    _, rejected = ch.insert_rows(s, "categories", taken, dt.datetime(2025, 1, 1), "quarantine")
+    assert [(r.id, r.category_name, r.rule) for r in rejected.collect()] == [(1, "Made-up category", "primary_key")]

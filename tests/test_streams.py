@@ -9,6 +9,7 @@ from joinery.model import Snapshot
 from joinery.operators import sales as sales_ops
 from joinery.plans import streams
 from joinery.streaming import reports
+from joinery.streaming.commit import EpochLog
 from tests.oracle import assert_same_rows
 
 
@@ -114,3 +115,13 @@ def test_place_orders_stream_matches_batch(spark, small_root, late_side):
     g = {r.seq: tuple(r) for r in got.collect()}
     e = {r.seq: tuple(r) for r in expected.collect()}
     assert g == e
+
+
+def test_half_written_marker_does_not_stop_an_epoch(spark, tmp_path):
+    log = EpochLog(spark, str(tmp_path))
+    os.makedirs(f"{log._marker(0)}/cut-short/_temporary")
+    assert log.commits() is None and not log.committed(0)
+    log.commit(0, log.new_attempt(0))
+    os.makedirs(f"{log._marker(1)}/cut-short/_temporary")
+    log.commit(1, log.new_attempt(1))
+    assert sorted(r.epoch for r in log.commits().collect()) == [0, 1]
