@@ -184,8 +184,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     Other columns are ignored.
 
     Texts with equal sets form one class, which its smallest id stands for, so
-    large groups of copies cost no comparisons. Two rounds follow: pairs with
-    each bucket's first member, then pairs of other members where a bucket
+    large groups of copies cost no comparisons. Two rounds follow: one pair for
+    each document with the first member of its buckets, then pairs of other members where a bucket
     still has several components.
     """
     sketched = stored(sketch_documents(docs, width))
@@ -206,7 +206,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
 
     texts = packed(docs).join(shared.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = stored(texts.mapInArrow(run, "id long, shingles array<long>"))
-    first = sifted(shared.select(F.col("id").alias("a"), F.col("low").alias("b")), nodes, near)
+    # Of the smallest members of its buckets, each node meets the one that it shares most bands with.
+    met = shared.filter("id != low").groupBy("id", "low").agg(F.count("*").alias("bands"))
+    first = sifted(met.groupBy(F.col("id").alias("a")).agg(F.max_by("low", F.struct("bands", -F.col("low"))).alias("b")),
+                   nodes, near)
     links = stored(confirmed(first, sets, percent))
     others = sifted(pairs_apart(shared, components(links)), nodes, near)
     roots = components(links.unionByName(confirmed(others, sets, percent)))
