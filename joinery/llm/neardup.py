@@ -3,12 +3,15 @@
 An odd sketch folds a MinHash signature into a small bitmap by flipping one
 bit per sample. Equal samples cancel in the XOR of two sketches, so its
 population count tells high similarities apart more finely than a sketch of
-the same size that counts matches.
+the same size that counts matches. A second one folds the whole set: its XOR
+never has more bits than the sets have differing shingles, which rules out
+most pairs of shorter texts for certain.
 """
 
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,7 @@ from joinery.llm.text import columns, slices
 BANDS, ROWS_PER_BAND = 32, 4
 SKETCH_BITS = 512
 PICKS = 7
+BLOCK = 2_000
 FOLD = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 SLICE = 300_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -74,9 +78,19 @@ def seeds() -> np.ndarray:
     return np.random.default_rng(11).integers(1, 1 << 31, BANDS * ROWS_PER_BAND, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
+def odd_sketch(hashes: np.ndarray) -> np.ndarray:
+    """A bitmap of ``SKETCH_BITS`` bits, as 64-bit words, in which every hash flips one bit."""
+    bits = np.bincount((hashes % U64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
-    """Size, digest, band keys and odd sketch of each document's shingle set; digest and rest null if empty."""
-    schema = "doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>, sketch array<long>"
+    """Size, digest, band keys and odd sketches of each document's shingle set; digest and rest null if empty.
+
+    ``samples`` is the sketch of the MinHash samples, ``all`` that of the whole set.
+    """
+    schema = ("doc_id long, n_shingles long, digest_a long, digest_b long, "
+              "bands array<long>, samples array<long>, all array<long>")
 
     def run(batches):
         own, sample = seeds(), np.arange(BANDS * ROWS_PER_BAND, dtype=U64)
@@ -87,32 +101,38 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
                 out = []
                 for doc_id, found in zip(ids[lo:hi], shingle_sets(texts[lo:hi], width)):
                     if not len(found):
-                        out.append((doc_id, 0, None, None, None, None))
+                        out.append((doc_id, 0, None, None, None, None, None))
                         continue
                     digests = [int(mix(found + U64(i)).sum().astype(np.int64)) for i in (1, 2)]
                     samples = mix(signature(found, own).astype(U64) | (sample << U64(32)))
                     keys = mix(samples.reshape(BANDS, ROWS_PER_BAND) * np.array([1, 3, 5, 7], U64)).sum(1)
-                    bits = np.bincount((samples % U64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
-                    sketch = np.packbits(bits.astype(np.uint8)).view(np.int64)
-                    out.append((doc_id, len(found), *digests, keys.astype(np.int64), sketch))
+                    out.append((doc_id, len(found), *digests, keys.astype(np.int64), odd_sketch(samples.ravel()), odd_sketch(found)))
                 longs = pa.list_(pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 4 + [longs] * 2)],
-                    ["doc_id", "n_shingles", "digest_a", "digest_b", "bands", "sketch"])
+                    [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 4 + [longs] * 3)],
+                    ["doc_id", "n_shingles", "digest_a", "digest_b", "bands", "samples", "all"])
 
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def alike(a: Column, b: Column, least: float) -> Column:
-    """Whether two odd sketches may belong to sets at least ``least`` similar.
+def odd_bits(a: Column, b: Column) -> Column:
+    """Population count of the XOR of two odd sketches."""
+    return reduce(Column.__add__, (F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SKETCH_BITS // 64)))
 
-    Sets of similarity s differ in about 2k(1 - s) of the k samples each
-    sketch folds, which leaves n/2 (1 - (1 - 2/n)^(2k(1 - s))) odd bits of n.
+
+def alike(a: Column, b: Column, percent: int) -> Column:
+    """Whether two nodes' sketches allow their sets to share ``percent`` of their union.
+
+    Sets of similarity s differ in about 2k(1 - s) of the k samples that each
+    sketch folds, which leaves n/2 (1 - (1 - 2/n)^(2k(1 - s))) odd bits of n;
+    s is taken 0.15 lower, four times its usual error. Sets of together m
+    shingles may differ in m (1 - s) / (1 + s) of them, which bounds the odd
+    bits of the whole sets without error.
     """
-    differing = 2 * BANDS * ROWS_PER_BAND * (1 - least)
+    differing = 2 * BANDS * ROWS_PER_BAND * (1 - percent / 100 + 0.15)
     most = SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** differing)
-    odd = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    return odd <= F.lit(int(most))
+    return ((odd_bits(a["all"], b["all"]) * (100 + percent) <= (a["size"] + b["size"]) * (100 - percent))
+            & (odd_bits(a["samples"], b["samples"]) <= int(most)))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -142,28 +162,51 @@ def shared_bands(nodes: DataFrame) -> DataFrame:
     return stored(banded.join(buckets, "band"))
 
 
-def sifted(pairs: DataFrame, nodes: DataFrame, near: float) -> DataFrame:
+def sifted(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs (a, b) whose sketches are alike."""
     sketch_a, sketch_b = (nodes.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
     return (pairs.filter("a != b").distinct().join(sketch_a, "a").join(sketch_b, "b")
-            .filter(alike(F.col("sketch_a"), F.col("sketch_b"), near)).select("a", "b"))
+            .filter(alike(F.col("sketch_a"), F.col("sketch_b"), percent)).select("a", "b"))
 
 
-def pairs_apart(shared: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a band but lie in different components.
-
-    In each bucket that still has several components, the nodes are paired
-    with ``PICKS`` of them, picked by hashes that differ between bands, so
-    pairs grow with the rows and not with their square.
-    """
+def split_buckets(shared: DataFrame, roots: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(band, id, root, sketch, n) of the nodes in buckets that hold several components; n is the bucket's size."""
     rooted = stored(shared.select("band", "id").join(roots.withColumnRenamed("node", "id"), "id", "left")
                     .withColumn("root", F.coalesce("root", "id")))
-    picks = [F.min_by(F.struct("id", "root"), F.xxhash64("id", "band", F.lit(i))) for i in range(PICKS)]
-    split = stored(rooted.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most"),
-                                             F.array(*picks).alias("picks")).filter("least < most"))
-    return (rooted.join(split.select("band", "picks"), "band")
-            .select(F.col("id").alias("a"), "root", F.explode(F.array_distinct("picks")).alias("other"))
-            .filter("root != other.root").select("a", F.col("other.id").alias("b")))
+    split = (rooted.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("n"))
+             .filter("least < most").select("band", "n"))
+    return stored(rooted.join(split, "band").join(nodes.select("id", "sketch"), "id"))
+
+
+def pairs_with_picks(members: DataFrame, percent: int) -> DataFrame:
+    """Alike pairs of different components, each node against ``PICKS`` members of its bucket.
+
+    The picks follow hashes that differ between bands. This joins most of a
+    large group at a cost in proportion to its rows.
+    """
+    node = F.struct("id", "root", "sketch")
+    picks = members.groupBy("band").agg(
+        F.array(*[F.min_by(node, F.xxhash64("id", "band", F.lit(i))) for i in range(PICKS)]).alias("picks"))
+    met = F.filter("picks", lambda x: (x.root != F.col("root")) & alike(x.sketch, F.col("sketch"), percent))
+    return (members.join(picks, "band").select("id", F.explode(F.array_distinct(F.transform(met, lambda x: x.id))).alias("other"))
+            .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct())
+
+
+def pairs_apart(members: DataFrame, percent: int) -> DataFrame:
+    """All alike pairs of nodes that share a bucket but lie in different components.
+
+    Sketches are compared within the join, so only alike pairs leave it. The
+    members of a large bucket are dealt to blocks of about ``BLOCK`` nodes,
+    each of which meets the whole bucket in a task of its own.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK)
+    one = members.select("band", F.pmod(F.xxhash64("id"), blocks).alias("block"),
+                         F.col("id").alias("a"), F.col("root").alias("root_a"), F.col("sketch").alias("sketch_a"))
+    other = members.select("band", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"),
+                           F.col("id").alias("b"), F.col("root").alias("root_b"), F.col("sketch").alias("sketch_b"))
+    apart = (F.col("a") > F.col("b")) & (F.col("root_a") != F.col("root_b"))
+    return (one.join(other, (one.band == other.band) & (one.block == other.block) & apart
+                     & alike(F.col("sketch_a"), F.col("sketch_b"), percent)).select("a", "b").distinct())
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -184,16 +227,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     Other columns are ignored.
 
     Texts with equal sets form one class, which its smallest id stands for, so
-    large groups of copies cost no comparisons. Two rounds follow: one pair for
-    each document with the first member of its buckets, then pairs of other members where a bucket
-    still has several components.
+    large groups of copies cost no comparisons. Three rounds follow: one pair for
+    each document with the first member of its buckets, then pairs with a few
+    picked members where a bucket still has several components, and at last all
+    pairs across the components that are left in a bucket.
     """
     sketched = stored(sketch_documents(docs, width))
     digest = ["digest_a", "digest_b"]
     classes = stored(sketched.filter("n_shingles > 0").groupBy(digest).agg(F.min("doc_id").alias("id")))
-    nodes = stored(sketched.select(*digest, "bands", "sketch", F.col("doc_id").alias("id")).dropDuplicates(["id"])
+    sketch = F.struct("samples", "all", F.col("n_shingles").alias("size"))
+    nodes = stored(sketched.select("bands", sketch.alias("sketch"), F.col("doc_id").alias("id")).dropDuplicates(["id"])
                    .join(classes.select("id"), "id", "left_semi"))
-    shared, near = shared_bands(nodes), percent / 100 - 0.15
+    shared = shared_bands(nodes)
 
     def run(batches):
         for batch in batches:
@@ -209,10 +254,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     # Of the smallest members of its buckets, each node meets the one that it shares most bands with.
     met = shared.filter("id != low").groupBy("id", "low").agg(F.count("*").alias("bands"))
     first = sifted(met.groupBy(F.col("id").alias("a")).agg(F.max_by("low", F.struct("bands", -F.col("low"))).alias("b")),
-                   nodes, near)
+                   nodes, percent)
     links = stored(confirmed(first, sets, percent))
-    others = sifted(pairs_apart(shared, components(links)), nodes, near)
-    roots = components(links.unionByName(confirmed(others, sets, percent)))
+    for pairs in (pairs_with_picks, pairs_apart):
+        members = split_buckets(shared, components(links), nodes)
+        links = stored(links.unionByName(confirmed(pairs(members, percent), sets, percent)))
+    roots = components(links)
 
     labelled = stored(classes.join(roots.withColumnRenamed("node", "id"), "id", "left")
                       .select(*digest, F.coalesce("root", "id").alias("component_id")))
