@@ -61,6 +61,7 @@ OPTIONAL_COLUMNS = {
     "addresses": {"address_line_2", "state", "postal_code"},
     "order_details": {"discount"},
     "reviews": {"review"},
+    "payments": {"payment_date"},
 }
 
 # Foreign keys as (child table, child column, parent table); parents are keyed by id.
@@ -87,6 +88,20 @@ UNIQUE_KEYS = [
     ("order_details", "order_product", ["order_id", "product_id"], False),
 ]
 
+# Keys of the supply and delivery tables, which come with dumps and not with a snapshot.
+DELIVERY_FOREIGN_KEYS = [
+    ("parts", "supplier_id", "suppliers"),
+    ("shipments", "order_id", "shop_orders"),
+    ("shipments", "address_id", "addresses"),
+    ("shipments", "payment_id", "payments"),
+    ("shipments", "shipper_id", "shippers"),
+]
+DELIVERY_UNIQUE_KEYS = [
+    ("payments", "transaction_id", ["transaction_id"], True),
+    ("shipments", "order", ["order_id"], False),
+    ("shipments", "payment", ["payment_id"], False),
+]
+
 # Longest text each column may hold, in Unicode characters.
 STRING_LIMITS = [
     ("categories", "category_name", 255),

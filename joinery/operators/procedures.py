@@ -135,3 +135,14 @@ def add_products(products: DataFrame, categories: DataFrame,
                         F.lit(0).alias("current_stock"), "production_time_hours", "category_id",
                         F.lit(defaults["margin"]).alias("margin")))
     return outcomes, products.unionByName(new_rows)
+
+
+def duplicate_customers(customers: DataFrame) -> DataFrame:
+    """(customer_id, survivor_id) of customers whose email an earlier customer has.
+
+    Emails match ignoring case and trailing blanks; blank ones match nobody.
+    """
+    known = customers.select("id", text_key("email").alias("email")).filter("trim(email) != ''")
+    first = known.groupBy("email").agg(F.min("id").alias("survivor_id"))
+    return (known.join(first, "email").filter("id > survivor_id")
+            .select(F.col("id").alias("customer_id"), "survivor_id").distinct())

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from joinery.functions import metrics as m
@@ -252,6 +252,43 @@ GROUP BY 1, 2, 3
 """
 
 
+def customer_reorder_gaps(orders: DataFrame) -> DataFrame:
+    """Days between consecutive orders of each customer, as a distribution per month of the later order.
+
+    Orders are counted per customer and day first, so a customer's history is
+    never longer than the calendar; further orders of one day are gaps of 0.
+    """
+    days = orders.filter("order_date is not null").groupBy("customer_id", "order_date").agg(F.count("*").alias("n"))
+    before = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    gap = F.date_diff("order_date", "before")
+    found = F.array(F.struct(gap.alias("days"), F.when(gap.isNotNull(), 1).otherwise(0).cast("bigint").alias("n")),
+                    F.struct(F.lit(0).alias("days"), (F.col("n") - 1).alias("n")))
+    month = ["year", "month"]
+    counted = (days.withColumn("before", before)
+               .select(F.year("order_date").alias("year"), F.month("order_date").alias("month"), F.inline(found))
+               .filter("n > 0").groupBy(*month, "days").agg(F.sum("n").alias("n")))
+    so_far = F.sum("n").over(Window.partitionBy(*month).orderBy("days"))
+    counted = counted.withColumn("so_far", so_far).withColumn("total", F.sum("n").over(Window.partitionBy(*month)))
+
+    def reached(percent: int, name: str) -> Column:
+        return F.min(F.when(F.col("so_far") * 100 >= F.col("total") * percent, F.col("days"))).alias(name)
+
+    return counted.groupBy(*month).agg(
+        F.sum("n").alias("gaps"), (F.sum(F.col("n") * F.col("days")) / F.sum("n")).alias("mean_days"),
+        F.min("days").alias("min_days"), reached(25, "p25_days"), reached(50, "median_days"), reached(75, "p75_days"),
+        reached(90, "p90_days"), F.max("days").alias("max_days"))
+
+
+CUSTOMER_REORDER_GAPS_SQL = """
+WITH g AS (SELECT order_date, date_diff('day', lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date), order_date) AS d
+           FROM shop_orders WHERE order_date IS NOT NULL)
+SELECT year(order_date) AS year, month(order_date) AS month, COUNT(*) AS gaps, AVG(d) AS mean_days, MIN(d) AS min_days,
+       quantile_disc(d, 0.25) AS p25_days, quantile_disc(d, 0.5) AS median_days, quantile_disc(d, 0.75) AS p75_days,
+       quantile_disc(d, 0.9) AS p90_days, MAX(d) AS max_days
+FROM g WHERE d IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def quote_availability(requests: DataFrame, products: DataFrame, elements: DataFrame,
                        parts: DataFrame, markup: float = QUOTE_MARKUP) -> DataFrame:
     """Quote each request: cost, price at a fixed markup, stock status and wait hours.

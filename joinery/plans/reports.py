@@ -120,3 +120,8 @@ def supplier_spend(spark: SparkSession, root: str) -> DataFrame:
     """Parts that open production consumes, per supplier and month."""
     s = Snapshot(spark, root)
     return r.supplier_spend(s.production_orders, s.product_elements, s.parts, s.suppliers)
+
+
+def customer_reorder_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Days between consecutive orders of each customer, as a distribution per month."""
+    return r.customer_reorder_gaps(Snapshot(spark, root).shop_orders)

@@ -72,12 +72,15 @@ def _decode(token: Column, kind: T.DataType) -> Column:
 
 def read_insert_dumps(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Statement lines split into file, line, table, column names and value tokens."""
-    lines = (spark.read.text(paths)
-             .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")))
-    lines = lines.filter(~F.col("line").rlike(_SKIP))
+    return split_statements(spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")))
+
+
+def split_statements(lines: DataFrame) -> DataFrame:
+    """The statements in the column ``line``, split into dump table, column names and value tokens."""
     stmt = F.col("line")
-    return lines.select(
-        "file", "line",
+    return lines.filter(~stmt.rlike(_SKIP)).select(
+        *lines.columns,
         F.lower(F.regexp_extract(stmt, _STATEMENT, 1)).alias("dump_table"),
         F.transform(F.split(F.regexp_extract(stmt, _STATEMENT, 2), ","),
                     lambda c: F.lower(F.trim(F.regexp_replace(c, r"[\[\]]", "")))).alias("names"),
@@ -85,6 +88,43 @@ def read_insert_dumps(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         stmt.rlike(_STATEMENT).alias("parsed"))
 
 
+def statement_values(stmts: DataFrame) -> DataFrame:
+    """Add each statement's table, its values by column name and the reason why it has none.
+
+    A statement that names a column twice has no values either.
+    """
+    table = F.element_at(F.create_map(*[x for k, v in DUMP_TABLES.items()
+                                        for x in (F.lit(k), F.lit(v))]), F.col("dump_table"))
+    fits = (F.size("names") == F.size("tokens")) & (F.size(F.array_distinct("names")) == F.size("names"))
+    return (stmts.withColumn("table_name", F.when(F.col("parsed"), table))
+            .withColumn("values", F.when(F.col("parsed") & fits, F.map_from_arrays("names", "tokens")))
+            .withColumn("reason", F.when(~F.col("parsed"), F.lit("unparsable"))
+                        .when(F.col("table_name").isNull(), F.lit("unknown_table"))
+                        .when(F.col("values").isNull(), F.lit("column_count"))))
+
+
+def typed_rows(stmts: DataFrame, name: str, as_of: dt.datetime, *keep: str) -> DataFrame:
+    """Rows of one table from its statements: the columns ``keep``, typed values and ``_reason`` if any is unfit."""
+    schema = SCHEMAS[name]
+    defaults = COLUMN_DEFAULTS.get(name, {})
+    known = F.array(*[F.lit(f.name) for f in schema.fields])
+    decoded = [F.size(F.array_except(F.map_keys("values"), known)).alias("_unknown")]
+    for i, f in enumerate(schema.fields):
+        token = F.col("values")[f.name]
+        decoded += [_decode(token, f.dataType).alias(f"_v{i}"),
+                    F.map_contains_key("values", F.lit(f.name)).alias(f"_p{i}"),
+                    (F.lower(F.trim(token)) == "null").alias(f"_n{i}")]
+    bad = F.lit(False)
+    cols = []
+    for i, f in enumerate(schema.fields):
+        v, present, null = F.col(f"_v{i}"), F.col(f"_p{i}"), F.col(f"_n{i}")
+        bad = bad | (present & v.isNull() & ~F.coalesce(null, F.lit(False)))
+        default = {"today": as_of.date(), "now": as_of}.get(defaults.get(f.name), defaults.get(f.name))
+        cols.append(F.when(present, v).otherwise(F.lit(default).cast(f.dataType)).alias(f.name))
+    reason = F.when(F.col("_unknown") > 0, F.lit("unknown_column")).when(bad, F.lit("bad_value"))
+    return stmts.select(*keep, *decoded).select(*keep, *cols, reason.alias("_reason"))
+
+
 def load_insert_dumps(spark: SparkSession, paths: str | list[str], as_of: dt.datetime,
                       tables: list[str] | None = None,
                       stage: str | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -99,48 +139,13 @@ def load_insert_dumps(spark: SparkSession, paths: str | list[str], as_of: dt.dat
     if stage:
         stmts.write.parquet(stage)
         stmts = spark.read.parquet(stage)
-    table = F.element_at(F.create_map(*[x for k, v in DUMP_TABLES.items()
-                                        for x in (F.lit(k), F.lit(v))]), F.col("dump_table"))
-    stmts = stmts.withColumn("table_name", F.when(F.col("parsed"), table))
-    stmts = stmts.withColumn("values", F.when(
-        F.col("parsed") & (F.size("names") == F.size("tokens")),
-        F.map_from_arrays("names", "tokens")))
-    wanted = tables or sorted(set(DUMP_TABLES.values()))
-    loaded, rejects = {}, []
-    base_reason = (F.when(~F.col("parsed"), F.lit("unparsable"))
-                   .when(F.col("table_name").isNull(), F.lit("unknown_table"))
-                   .when(F.col("values").isNull(), F.lit("column_count")))
-    rejects.append(stmts.filter(base_reason.isNotNull())
-                   .select("file", "line", base_reason.alias("reason")))
-    good = stmts.filter(base_reason.isNull())
-    for name in wanted:
-        schema = SCHEMAS[name]
-        rows = good.filter(F.col("table_name") == name)
-        known = F.array(*[F.lit(f.name) for f in schema.fields])
-        defaults = COLUMN_DEFAULTS.get(name, {})
-        decoded = [F.size(F.array_except(F.map_keys("values"), known)).alias("_unknown")]
-        for i, f in enumerate(schema.fields):
-            token = F.col("values")[f.name]
-            decoded += [_decode(token, f.dataType).alias(f"_v{i}"),
-                        F.map_contains_key("values", F.lit(f.name)).alias(f"_p{i}"),
-                        (F.lower(F.trim(token)) == "null").alias(f"_n{i}")]
-        checked = rows.select("file", "line", *decoded)
-        bad = F.lit(False)
-        cols = []
-        for i, f in enumerate(schema.fields):
-            v, present, null = F.col(f"_v{i}"), F.col(f"_p{i}"), F.col(f"_n{i}")
-            bad = bad | (present & v.isNull() & ~F.coalesce(null, F.lit(False)))
-            default = defaults.get(f.name)
-            if default == "today":
-                default = as_of.date()
-            elif default == "now":
-                default = as_of
-            cols.append(F.when(present, v).otherwise(F.lit(default).cast(f.dataType)).alias(f.name))
-        reason = F.when(F.col("_unknown") > 0, F.lit("unknown_column")).when(bad, F.lit("bad_value"))
-        checked = checked.withColumn("_reason", reason)
-        rejects.append(checked.filter(F.col("_reason").isNotNull())
-                       .select("file", "line", F.col("_reason").alias("reason")))
-        loaded[name] = checked.filter(F.col("_reason").isNull()).select(*cols)
+    stmts = statement_values(stmts)
+    loaded, rejects = {}, [stmts.filter("reason is not null").select("file", "line", "reason")]
+    for name in tables or sorted(set(DUMP_TABLES.values())):
+        rows = typed_rows(stmts.filter((F.col("table_name") == name) & F.col("reason").isNull()), name, as_of,
+                          "file", "line")
+        rejects.append(rows.filter("_reason is not null").select("file", "line", F.col("_reason").alias("reason")))
+        loaded[name] = rows.filter("_reason is null").select(*SCHEMAS[name].fieldNames())
     out = rejects[0]
     for r in rejects[1:]:
         out = out.unionByName(r)

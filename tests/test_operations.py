@@ -217,3 +217,14 @@ def test_insert_sees_parents_added_before_and_returns_only_its_own_rows(spark, s
     taken = spark.createDataFrame([(1, "Made-up category")], "id bigint, category_name string")
     _, rejected = ch.insert_rows(s, "categories", taken, dt.datetime(2025, 1, 1), "quarantine")
     assert [(r.id, r.category_name, r.rule) for r in rejected.collect()] == [(1, "Made-up category", "primary_key")]
+
+
+def test_reorder_gaps_match_sql(spark, root):
+    from joinery.operators.reports import CUSTOMER_REORDER_GAPS_SQL
+    from joinery.plans.reports import customer_reorder_gaps
+    assert_same_rows(customer_reorder_gaps(spark, root), root, CUSTOMER_REORDER_GAPS_SQL, ["year", "month"])
+
+
+def test_merged_customers_match_sql(spark, root):
+    from joinery.plans.operations import MERGE_DUPLICATE_CUSTOMERS_SQL, merge_duplicate_customers
+    assert_same_rows(merge_duplicate_customers(spark, root), root, MERGE_DUPLICATE_CUSTOMERS_SQL, ["customer_id"])
