@@ -17,8 +17,10 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return quality.keep_good(docs.select(COLUMNS), tokens.vocabulary_file("piece_bpe_32k.model"))
+    """Documents that pass the quality rules, with limits learned from the labels table."""
+    docs, vocabulary = docs.select(COLUMNS), tokens.vocabulary_file("piece_bpe_32k.model")
+    limits = quality.learn_limits(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), vocabulary)
+    return quality.keep_good(docs, vocabulary, limits=limits)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table in ``sf_dir``; the result tells where each piece is packed."""
+    """Apply all stages to the documents table in ``sf_dir``, which also has a labels table; the result tells where each piece is packed."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
