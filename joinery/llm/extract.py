@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict, deque
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,45 +30,75 @@ CONTAINERS = frozenset("html head body article main section div nav aside footer
                        "thead tfoot tr figure blockquote details dialog fieldset center".split())
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Words in class, id and role that mark boilerplate, and those that mark content.
+# Words in class, id and role that mark boilerplate, and those that mark content. Names with a word
+# of state, such as has-sidebar or comments-open, say what a page has, not what the element is.
 ASIDE = frozenset("ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent "
                   "cookie cookies copyright disqus footer login masthead menu modal nav navbar navigation newsletter notice "
                   "pager pagination popup promo promoted recommended related replies reply share sharing sidebar signup "
                   "social sponsor sponsored subscribe toolbar widget complementary contentinfo search alert".split())
 MAIN = frozenset("article body content entry main post story text".split())
+STATE = frozenset("has with no without open opened closed enabled disabled".split())
+# Boilerplate with texts of its own, which an <article> inside can belong to.
+FOREIGN = frozenset("comment comments disqus replies reply related recommended promo promoted sponsor sponsored".split())
+# Parts of a layout that never hold most of a page's text; what does is a wrapper named after them.
+LAYOUT = frozenset("sidebar widget menu nav navbar navigation toolbar search login share sharing social".split())
 AWAY = frozenset("head nav aside footer form menu dialog".split())
 
-# Prices: of a block's place in the page, of what its text looks like, and of parting neighbours.
-IN_ASIDE, IN_MAIN, NO_HINT = -20.0, 8.0, 0.0
+# Prices: of a block's place in the page and of parting neighbours. With what its text looks like
+# (-4 to 2.5) they are of one size, so a block's neighbours can outweigh its place.
+IN_ASIDE, IN_MAIN, NO_HINT = -4.0, 3.0, 0.0
 NEXT_TO, SAME_PARENT = 0.2, 1.0
 
 
-def hint(tag: str, attributes: str, outer: float) -> float:
-    """How strongly an element's place speaks for content; boilerplate holds for all within."""
-    if outer == IN_ASIDE or tag in AWAY or tag == "header" and outer != IN_MAIN:
-        return IN_ASIDE
-    if attributes and "=" in attributes:
-        words = {w.lower() for m in NAMED.finditer(attributes) for w in WORD.findall(m[1] or m[2] or m[3] or "")}
-        if words & ASIDE:
-            return IN_ASIDE
-        if words & MAIN:
-            return IN_MAIN
-    return IN_MAIN if tag in ("article", "main") else outer
+class Place(NamedTuple):
+    """What the elements around a block say of it."""
+
+    price: float
+    foreign: bool = False  # boilerplate that an <article> inside does not undo
+    wrapper: int = 0  # the element named after a part of the layout that the price comes from
+
+
+def hint(tag: str, attributes: str, outer: Place, at: int) -> Place:
+    """How strongly an element's place speaks for content; ``at`` tells the element from others.
+
+    Boilerplate holds for all within, up to a <main>, or an <article> that is
+    not a comment or a teaser.
+    """
+    if tag in ("html", "body"):
+        return outer
+    names = [{w.lower() for w in WORD.findall(name)} for m in NAMED.finditer(attributes or "")
+             for name in (m[1] or m[2] or m[3] or "").split()] if attributes and "=" in attributes else []
+    words = set().union(*(n for n in names if not n & STATE))
+    if tag == "main" or "main" in words and re.search(r"""\brole\s*=\s*["']?main\b""", attributes, re.I):
+        return Place(IN_MAIN)
+    if outer.foreign:
+        return outer
+    if tag in AWAY or tag == "header" and outer.price != IN_MAIN:
+        return Place(IN_ASIDE, foreign=tag != "form")
+    if aside := words & ASIDE:
+        return Place(IN_ASIDE, bool(aside & FOREIGN), at if aside <= LAYOUT else 0)
+    if tag == "article" or words & MAIN and outer.price != IN_ASIDE:
+        return Place(IN_MAIN)
+    return outer
 
 
 def page_blocks(html: str) -> list[tuple[str, float, int]]:
     """(text, score, parent) of each block in page order; a positive score speaks for content."""
     blocks: list[tuple[str, float, int]] = []
-    stack = [("", NO_HINT, 0)]
+    places: list[Place] = []
+    plain: dict[int, float] = defaultdict(float)  # length of the text outside links, by wrapper
+    stack = [("", Place(NO_HINT), 0)]
     parts: list[str] = []
-    own, linked, in_link, parents, at = NO_HINT, 0, False, 0, 0
+    own, linked, in_link, parents, at = stack[0][1], 0, False, 0, 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            looks = min(len(text) / 80, 2.5) - 4.0 * min(linked / len(text), 1.0)
-            blocks.append((text, own + looks, stack[-1][2]))
+            share = min(linked / len(text), 1.0)
+            blocks.append((text, min(len(text) / 80, 2.5) - 4.0 * share, stack[-1][2]))
+            places.append(own)
+            plain[own.wrapper] += len(text) * (1 - share)
         parts.clear()
         linked = 0
 
@@ -88,10 +119,10 @@ def page_blocks(html: str) -> list[tuple[str, float, int]]:
         if tag == "br":
             continue
         if tag not in CONTAINERS:
-            own = stack[-1][1] if m[2] else hint(tag, m[4], stack[-1][1])
+            own = stack[-1][1] if m[2] else hint(tag, m[4], stack[-1][1], at)
         elif not m[2]:
             parents += 1
-            stack.append((tag, hint(tag, m[4], stack[-1][1]), parents))
+            stack.append((tag, hint(tag, m[4], stack[-1][1], at), parents))
             own = stack[-1][1]
         elif any(tag == s[0] for s in stack):
             while stack.pop()[0] != tag:
@@ -99,7 +130,9 @@ def page_blocks(html: str) -> list[tuple[str, float, int]]:
             own = stack[-1][1]
     parts.append(html[at:])
     close()
-    return blocks
+    half = sum(plain.values()) / 2
+    return [(text, looks + (NO_HINT if place.wrapper and plain[place.wrapper] > half else place.price), parent)
+            for (text, looks, parent), place in zip(blocks, places)]
 
 
 def min_cut(scores: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:
