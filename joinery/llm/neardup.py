@@ -125,11 +125,12 @@ def alike(a: Column, b: Column, percent: int) -> Column:
 
     Sets of similarity s differ in about 2k(1 - s) of the k samples that each
     sketch folds, which leaves n/2 (1 - (1 - 2/n)^(2k(1 - s))) odd bits of n;
-    s is taken 0.15 lower, four times its usual error. Sets of together m
+    s is taken 0.22 lower, which at 75 percent allows 96 odd bits and loses 2
+    pairs in a million, fewer than the bands do. Sets of together m
     shingles may differ in m (1 - s) / (1 + s) of them, which bounds the odd
     bits of the whole sets without error.
     """
-    differing = 2 * BANDS * ROWS_PER_BAND * (1 - percent / 100 + 0.15)
+    differing = 2 * BANDS * ROWS_PER_BAND * (1 - percent / 100 + 0.22)
     most = SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** differing)
     return ((odd_bits(a["all"], b["all"]) * (100 + percent) <= (a["size"] + b["size"]) * (100 - percent))
             & (odd_bits(a["samples"], b["samples"]) <= int(most)))
