@@ -46,16 +46,41 @@ def training_terms(docs: DataFrame, labels: DataFrame, most: int) -> list[tuple[
     return sorted((r.terms, r.toxic) for r in rows.toLocalIterator())
 
 
+def meeting_terms(column: np.ndarray, owner: np.ndarray, n_terms: int, labels: np.ndarray,
+                  scores: np.ndarray, chance: float) -> np.ndarray:
+    """Which terms meet another one in texts whose labels the single terms do not explain.
+
+    ``scores`` are the labels that single terms let expect. A pair counts if
+    the texts with both terms have more or fewer toxic ones than expected, by
+    ``chance`` times the spread; one text more in the spread keeps out pairs
+    that few texts have.
+    """
+    excess, spread = np.zeros((n_terms, n_terms), np.float32), np.ones((n_terms, n_terms), np.float32)
+    for lo in range(0, len(labels), 2048):
+        a, b = np.searchsorted(owner, (lo, lo + 2048))
+        p = scores[lo:lo + 2048, None].astype(np.float32)
+        there = np.zeros((len(p), n_terms), np.float32)
+        there[owner[a:b] - lo, column[a:b]] = 1
+        excess += there.T @ (there * (labels[lo:lo + 2048, None].astype(np.float32) - p))
+        spread += there.T @ (there * (p * (1 - p)))
+    found = np.abs(excess) > chance * np.sqrt(spread)
+    np.fill_diagonal(found, False)
+    return found.any(1)
+
+
 class FactorizationMachine:
-    """Logistic factorization machine over terms weighted by how well they tell the labels apart.
+    """Logistic factorization machine whose single terms and pairs have input values of their own.
 
-    A term's input value is its log ratio between the classes, or 0 where the
-    sample could show it by chance, so a long text's many common words do not
-    drown the few that matter.
+    On its own, a term counts by its log ratio between the classes, or 0 where
+    the sample could show it by chance, so a long text's many common words do
+    not drown the few that matter. In pairs no term counts less than 1, whatever
+    its ratio: words that are harmless apart can be toxic together. The ``most``
+    most frequent terms are looked through for such meetings.
     """
 
     def __init__(self, rows: list[tuple[list[int], int]], steps: int = 300, rate: float = 0.3,
-                 penalty: float = 1e-5, chance: float = 5.0, seed: int = 5):
+                 penalty: float = 1e-5, chance: float = 5.0, seed: int = 5,
+                 most: int = 2_000, pair_chance: float = 7.0):
         labels = np.array([y for _, y in rows], float)
         sizes = np.array([len(t) for t, _ in rows], np.int64)
         flat = np.concatenate([np.asarray(t, np.int64) for t, _ in rows]) if rows else np.zeros(0, np.int64)
@@ -68,35 +93,51 @@ class FactorizationMachine:
         spread = np.sqrt(pooled * (1 - pooled) * (1 / (n1 + 1) + 1 / (n0 + 1)))
         value = np.log(share_1 / share_0)
         value[np.abs(share_1 - share_0) < chance * spread] = 0
-        self.terms = np.flatnonzero(value)
-        place = np.full(BUCKETS, -1)
-        place[self.terms] = np.arange(len(self.terms))
-        self.value = value[self.terms]
-        random = np.random.default_rng(seed)
         self.bias = float(np.log((n1 + 0.5) / (n0 + 0.5)))
-        self.weights = np.zeros(len(self.terms))
-        self.factors = random.normal(0, 0.05, (len(self.terms), FACTORS))
-        if not len(self.terms):
-            return
+        self.in_pairs = np.where(np.abs(value) < 1, 1.0, value)
+        scores = self.train(np.flatnonzero(value), value, flat, owner, labels, steps, rate, penalty, None)
+        frequent = np.sort(np.argsort(-(with_1 + with_0), kind="stable")[:most])
+        frequent = frequent[(with_1 + with_0)[frequent] > 0]
+        if len(frequent):
+            place = np.full(BUCKETS, -1)
+            place[frequent] = np.arange(len(frequent))
+            used = place[flat] >= 0
+            frequent = frequent[meeting_terms(place[flat][used], owner[used], len(frequent), labels, scores, pair_chance)]
+        self.train(np.union1d(np.flatnonzero(value), frequent), value, flat, owner, labels, steps, rate, penalty, seed)
+
+    def train(self, terms: np.ndarray, value: np.ndarray, flat: np.ndarray, owner: np.ndarray, labels: np.ndarray,
+              steps: int, rate: float, penalty: float, seed: int | None) -> np.ndarray:
+        """Fit bias, weights and, with a ``seed``, factors of these terms; returns the rows' scores."""
+        self.terms, self.value, in_pairs = terms, value[terms], self.in_pairs[terms]
+        place = np.full(BUCKETS, -1)
+        place[terms] = np.arange(len(terms))
+        self.weights = np.zeros(len(terms))
+        self.factors = np.zeros((len(terms), FACTORS))
+        if seed is not None:
+            self.factors = np.random.default_rng(seed).normal(0, 0.05, self.factors.shape)
+        n = len(labels)
+        if not len(terms):
+            return np.full(n, 1 / (1 + np.exp(-self.bias)))
 
         used = place[flat] >= 0
         column, owner = place[flat][used], owner[used]
-        x = self.value[column]
-        n = len(rows)
+        x, u = self.value[column], in_pairs[column]
         per_row = lambda v: np.bincount(owner, weights=v, minlength=n)
-        per_term = lambda v: np.bincount(column, weights=v, minlength=len(self.terms))
+        per_term = lambda v: np.bincount(column, weights=v, minlength=len(terms))
         seen = [np.full_like(p, 1e-8) for p in (self.weights, self.factors, np.zeros(1))]
         for _ in range(steps):
-            parts = self.factors[column] * x[:, None]
-            sums = np.stack([per_row(parts[:, f]) for f in range(FACTORS)], 1)
-            squares = per_row((parts ** 2).sum(1))
-            z = self.bias + per_row(self.weights[column] * x) + 0.5 * ((sums ** 2).sum(1) - squares)
-            error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels) / n
-            back = error[owner] * x
-            slopes = (per_term(back) + penalty * self.weights,
-                      np.stack([per_term(back * (sums[owner, f] - parts[:, f])) for f in range(FACTORS)], 1)
-                      + penalty * self.factors,
-                      np.array([error.sum()]))
+            z = self.bias + per_row(self.weights[column] * x)
+            if seed is not None:
+                parts = self.factors[column] * u[:, None]
+                sums = np.stack([per_row(parts[:, f]) for f in range(FACTORS)], 1)
+                z += 0.5 * ((sums ** 2).sum(1) - per_row((parts ** 2).sum(1)))
+            scores = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+            error = (scores - labels) / n
+            back = error[owner]
+            slopes = [per_term(back * x) + penalty * self.weights, np.zeros_like(self.factors), np.array([error.sum()])]
+            if seed is not None:
+                slopes[1] = (np.stack([per_term(back * u * (sums[owner, f] - parts[:, f])) for f in range(FACTORS)], 1)
+                             + penalty * self.factors)
             moves = []
             for total, slope in zip(seen, slopes):
                 total += slope ** 2
@@ -104,10 +145,11 @@ class FactorizationMachine:
             self.weights -= moves[0]
             self.factors -= moves[1]
             self.bias -= float(moves[2][0])
+        return scores
 
     def scorer(self):
         """A function from a text to its score; it looks at each distinct word once."""
-        known = {int(t): (w * v, f * v) for t, w, v, f in zip(self.terms, self.weights, self.value, self.factors)}
+        known = {int(t): (w * v, f * self.in_pairs[t]) for t, w, v, f in zip(self.terms, self.weights, self.value, self.factors)}
         bias = self.bias
 
         def score(text: str | None) -> float:
