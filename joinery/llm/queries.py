@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joinery.llm import extract, mixing, neardup, packing, quality, repeats, tokens, topk, toxicity, urls
+from joinery.llm import (audit, extract, licenses, mixing, neardup, packing, quality, repeats, tokens, topk, toxicity, urls,
+                         whitening)
 
 # Host, path and verdict of the URL rules.
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -66,3 +67,18 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def extract_text(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every page."""
     return extract.extract_text(table(spark, root, "pages"))
+
+
+def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses that every document names or quotes."""
+    return licenses.scan_licenses(table(spark, root, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the 32 directions of greatest variance, each scaled to variance 1."""
+    return whitening.whiten(table(spark, root, "embeddings"))
+
+
+def audit_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five document filters remove per language, in each order in which they could run."""
+    return audit.audit_filters(table(spark, root, "documents"), table(spark, root, "labels"))
