@@ -88,7 +88,7 @@ UNIQUE_KEYS = [
     ("order_details", "order_product", ["order_id", "product_id"], False),
 ]
 
-# Keys of the supply and delivery tables, which come with dumps and not with a snapshot.
+# Keys of the supply and delivery tables, which a shop snapshot may lack.
 DELIVERY_FOREIGN_KEYS = [
     ("parts", "supplier_id", "suppliers"),
     ("shipments", "order_id", "shop_orders"),
@@ -118,6 +118,12 @@ STRING_LIMITS = [
     ("addresses", "country", 255),
 ]
 
+DELIVERY_STRING_LIMITS = [
+    ("suppliers", "supplier_name", 255),
+    ("shippers", "shipper_name", 255),
+    ("payments", "transaction_id", 255),
+]
+
 RATING_RANGE = (1, 5)
 DISCOUNT_RANGE = (0, 100)
 DAILY_CAPACITY_HOURS = 160
@@ -162,6 +168,12 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 @dataclass
 class Snapshot:
     """A set of shop tables read from one folder, loaded lazily by name.
@@ -185,6 +197,12 @@ class Snapshot:
                                  .parquet(table_path(self.root, name)))
         return self.tables[name]
 
+    def carries(self, name: str) -> bool:
+        """Whether the snapshot has this table."""
+        if name in self.clean or name in self.tables:
+            return True
+        return self.root is not None and path_exists(self.spark, table_path(self.root, name))
+
     def table(self, name: str) -> DataFrame:
         if name in self.clean:
             return self.clean[name]

@@ -358,21 +358,21 @@ def insert_rows(s, table: str, rows: DataFrame, as_of: dt.datetime,
     their rule); ``fail`` mode raises instead of returning rejects.
     """
     from joinery.functions.expressions import text_key
-    from joinery.model import UNIQUE_KEYS
+    from joinery.model import DELIVERY_UNIQUE_KEYS, UNIQUE_KEYS
     from joinery.operators.ingest import admission_rules
 
     batch = apply_defaults(table, rows, as_of)
     existing = s.table(table)
     both = (existing.withColumn("_new", F.lit(False))
             .unionByName(batch.withColumn("_new", F.lit(True))))
-    checked = admission_rules(s.with_tables(**{table: both}), table).filter("_new").drop("_new")
+    checked = admission_rules(s.with_tables(**{table: both}), table, deliveries=True).filter("_new").drop("_new")
     taken = (existing.select("id").unionAll(batch.select("id"))
              .groupBy("id").agg((F.count("*") > 1).alias("_taken")))
     checked = (checked.join(taken, "id", "left")
                .withColumn("rule", F.when(F.col("_taken"), F.lit("primary_key"))
                            .otherwise(F.col("rule")))
                .drop("_taken"))
-    for t, rule, cols, text in UNIQUE_KEYS:
+    for t, rule, cols, text in UNIQUE_KEYS + DELIVERY_UNIQUE_KEYS:
         if t != table:
             continue
         keys = [(text_key(c) if text else F.col(c)).alias(f"_k{i}") for i, c in enumerate(cols)]
@@ -393,15 +393,15 @@ def update_rows(s, table: str, changes: DataFrame,
     """A checked UPDATE by id: ``changes`` holds ``id`` and the columns it sets.
 
     Changed rows are checked as they would stand after the update against
-    the schema's rules (a changed row may not take a unique key that any other
-    row holds), then against the update rules: stock may not go
+    the schema's rules about the columns set (a changed row may not take a unique
+    key that any other row holds), then against the update rules: stock may not go
     below 0 and a labour price may not more than double or fall below a
     tenth of the stored one (products), and the order-line rule holds
     (order lines). Unknown ids are ignored. Returns (updated table,
     rejected rows with their rule).
     """
     from joinery.functions.expressions import text_key
-    from joinery.model import UNIQUE_KEYS
+    from joinery.model import DELIVERY_UNIQUE_KEYS, UNIQUE_KEYS
     from joinery.operators.ingest import admission_rules
     from joinery.operators.quality import labor_jump
 
@@ -413,8 +413,9 @@ def update_rows(s, table: str, changes: DataFrame,
                             else F.col(f.name) for f in SCHEMAS[table].fields])
     others = existing.join(changes.select("id"), "id", "left_anti")
     merged = s.with_tables(**{table: others.unionByName(after)})
-    checked = admission_rules(merged, table).join(changes.select("id"), "id", "left_semi")
-    for t, rule, cols, text in UNIQUE_KEYS:
+    checked = (admission_rules(merged, table, deliveries=True, columns=setting)
+               .join(changes.select("id"), "id", "left_semi"))
+    for t, rule, cols, text in UNIQUE_KEYS + DELIVERY_UNIQUE_KEYS:
         if t != table or not set(cols) & set(setting):
             continue
         keys = [(text_key(c) if text else F.col(c)).alias(f"_k{i}") for i, c in enumerate(cols)]
@@ -429,39 +430,36 @@ def update_rows(s, table: str, changes: DataFrame,
         checked = (checked.join(old, "id", "left")
                    .withColumn("rule", F.coalesce(
                        "rule",
-                       F.when(F.col("current_stock") < 0, F.lit("negative_stock")),
+                       F.when(F.lit("current_stock" in setting) & (F.col("current_stock") < 0), F.lit("negative_stock")),
                        F.when(F.lit("labor_price" in setting)
                               & labor_jump("labor_price", "old_labor_price"),
                               F.lit("labor_price_jump"))))
                    .drop("old_labor_price"))
     accepted, rejected = enforce(checked, mode)
     cols = [f.name for f in SCHEMAS[table].fields]
-    kept_old = existing.join(accepted.select("id"), "id", "left_anti")
-    return kept_old.unionByName(accepted.select(*cols)), rejected
+    updated = existing.join(accepted.select("id", F.struct(*cols).alias("_new")), "id", "left")
+    return updated.select(*[F.when(F.col("_new").isNotNull(), F.col("_new")[c]).otherwise(F.col(c)).alias(c) for c in cols]), rejected
 
 
-def restate_products(products: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each logged product's values after one update to its latest logged ones.
+def restate_products(s, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bring products to their latest logged values by one checked update; return (products, outcomes).
 
     The latest value of a column is its last that is not NULL, by change id; a
     column with none keeps the stored value. An update counts whole or not at
-    all: ``rule`` tells why it was refused (unknown_product, negative_stock or
-    labor_price_jump).
+    all. Outcomes hold, per product in the log, the rule that refused it
+    (unknown_product, negative_stock or labor_price_jump), and its values afterwards.
     """
-    from joinery.operators.quality import labor_jump
-
     def latest(column: str):
         return F.max_by(column, F.when(F.col(column).isNotNull(), F.col("change_id"))).alias(f"new_{column}")
 
     logged = updates.groupBy("product_id").agg(latest("labor_price"), latest("current_stock"))
-    stored = products.select(F.col("id").alias("product_id"), "labor_price", "current_stock", F.lit(True).alias("known"))
-    both = (logged.join(stored, "product_id", "left")
-            .withColumn("new_labor_price", F.coalesce("new_labor_price", "labor_price"))
-            .withColumn("new_current_stock", F.coalesce("new_current_stock", "current_stock")))
-    rule = (F.when(F.col("known").isNull(), "unknown_product")
-            .when(F.col("new_current_stock") < 0, "negative_stock")
-            .when(labor_jump("new_labor_price", "labor_price"), "labor_price_jump"))
-    both = both.withColumn("rule", rule)
-    after = [F.when(F.col("rule").isNull(), F.col(f"new_{c}")).otherwise(F.col(c)).alias(c)
-             for c in ("labor_price", "current_stock")]
-    return both.select("product_id", "rule", *after)
+    stored = s.products.select(F.col("id").alias("product_id"), "labor_price", "current_stock")
+    changes = logged.join(stored, "product_id").select(
+        F.col("product_id").alias("id"), F.coalesce("new_labor_price", "labor_price").alias("labor_price"),
+        F.coalesce("new_current_stock", "current_stock").alias("current_stock"))
+    products, refused = update_rows(s, "products", changes, "quarantine")
+    after = products.select(F.col("id").alias("product_id"), "labor_price", "current_stock", F.lit(True).alias("known"))
+    outcomes = (logged.select("product_id").join(after, "product_id", "left")
+                .join(refused.select(F.col("id").alias("product_id"), "rule"), "product_id", "left")
+                .withColumn("rule", F.when(F.col("known").isNull(), "unknown_product").otherwise(F.col("rule"))))
+    return products, outcomes.select("product_id", "rule", "labor_price", "current_stock")

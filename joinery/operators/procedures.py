@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joinery.functions.expressions import text_key
+from joinery.functions.expressions import line_total, text_key
 from joinery.model import COLUMN_DEFAULTS
 from joinery.operators.changes import allocate_ids
 
@@ -146,3 +146,28 @@ def duplicate_customers(customers: DataFrame) -> DataFrame:
     first = known.groupBy("email").agg(F.min("id").alias("survivor_id"))
     return (known.join(first, "email").filter("id > survivor_id")
             .select(F.col("id").alias("customer_id"), "survivor_id").distinct())
+
+
+def refund_cancelled_orders(products: DataFrame, orders: DataFrame, lines: DataFrame, shipments: DataFrame,
+                            payments: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Cancel every order with a line of a non-positive quantity, its shipments included; return (refunds, tables).
+
+    The deletes follow the references: shipments and lines before the orders
+    they name. Payments stay, as they still have to be refunded. ``lines`` must hold one
+    row per line id. Refunds hold, per deleted shipment, shipment_id,
+    order_id, payment_id, the payment's transaction_id, order_value, and
+    still_used if a remaining shipment names the same payment. ``tables`` holds what is left of
+    products, shop_orders, order_details and shipments.
+    """
+    faulty = lines.filter("quantity <= 0").groupBy("order_id").agg(F.min("id").alias("seq"))
+    outcomes, new_products, new_orders, new_lines = cancel_orders(products, orders, lines, faulty)
+    cancelled = outcomes.filter("status = 'cancelled'").select("order_id")
+    remaining = shipments.join(cancelled, "order_id", "left_anti")
+    values = (lines.join(cancelled, "order_id", "left_semi").groupBy("order_id")
+              .agg(F.coalesce(F.sum(line_total()), F.lit(0.0)).alias("order_value")))
+    refunds = (shipments.join(values, "order_id")
+               .join(payments.select(F.col("id").alias("payment_id"), "transaction_id"), "payment_id", "left")
+               .join(remaining.select("payment_id", F.lit(True).alias("used")).distinct(), "payment_id", "left")
+               .select(F.col("id").alias("shipment_id"), "order_id", "payment_id", "transaction_id", "order_value",
+                       F.coalesce("used", F.lit(False)).alias("still_used")))
+    return refunds, {"products": new_products, "shop_orders": new_orders, "order_details": new_lines, "shipments": remaining}

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from joinery.functions.expressions import text_key
 from joinery.functions.metrics import current_price
-from joinery.model import (DEFAULT_AS_OF, DELIVERY_FOREIGN_KEYS, DELIVERY_UNIQUE_KEYS, DISCOUNT_RANGE, FOREIGN_KEYS,
-                           RATING_RANGE, SCHEMAS, STRING_LIMITS, UNIQUE_KEYS, mandatory_columns, table_path)
+from joinery.model import (DEFAULT_AS_OF, DELIVERY_FOREIGN_KEYS, DELIVERY_STRING_LIMITS, DELIVERY_UNIQUE_KEYS,
+                           DISCOUNT_RANGE, FOREIGN_KEYS, RATING_RANGE, SCHEMAS, STRING_LIMITS, UNIQUE_KEYS, mandatory_columns, table_path)
 from joinery.session import work_dir
 from joinery.sources.insert_dumps import split_statements, statement_values, typed_rows
 from joinery.sources.tables import write_result, write_table
@@ -35,7 +35,8 @@ def statement_status(rows: DataFrame, name: str, loaded: dict[str, DataFrame]) -
     Of rows with the same id or unique key the one with the lowest line_id
     counts; ``loaded`` holds the rows of the parent tables.
     """
-    too_long = [F.length(column) > most for table, column, most in STRING_LIMITS if table == name]
+    too_long = [F.length(column) > most for table, column, most in STRING_LIMITS + DELIVERY_STRING_LIMITS
+                if table == name]
     unfit = reduce(Column.__or__, [F.coalesce(x, F.lit(False)) for x in too_long], F.col("_reason").isNotNull())
     missing = reduce(Column.__or__, [F.col(c).isNull() for c in mandatory_columns(name)])
     rows = rows.withColumn("_fault", F.when(unfit, "unparsable").when(missing, "not_null"))
