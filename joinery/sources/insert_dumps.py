@@ -6,7 +6,7 @@ omitted column takes the schema default, while an explicit ``null`` stays
 NULL. Strings are single-quoted with ``''`` for a quote and may hold commas;
 line breaks inside a string are written as ``' + CHAR(10) + '`` so every
 statement stays on one line;
-dates are ``M/d/yyyy`` (ISO dates are read too). ``USE``/``GO`` lines,
+dates are ``M/d/yyyy`` (ISO dates are read too). ``USE`` lines,
 ``--`` comments and blank lines are skipped. A line that does not parse, names
 an unknown table or column, or holds a value that does not convert to its
 column's type is returned as a reject with its reason instead of failing
@@ -39,13 +39,14 @@ DUMP_TABLES = {
 }
 DUMP_NAMES = {v: k for k, v in DUMP_TABLES.items()}
 
-_STATEMENT = r"(?i)^\s*insert\s+into\s+(?:\[?dbo\]?\.)?\[?(\w+)\]?\s*\(([^)]*)\)\s*values\s*\((.*)\)\s*;?\s*$"
 # Quoted strings are matched with an unrolled, possessive loop: Java's regex
 # engine recurses once per character on an alternation like (?:[^']|'')*,
 # which overflows the stack on long texts.
 _PIECE = r"'[^']*+(?:''[^']*+)*+'|(?i:char)\(\d+\)"
-_TOKEN = rf"(?:{_PIECE})(?:\s*\+\s*(?:{_PIECE}))*|[^,'\s][^,]*"
-_SKIP = r"(?i)^\s*($|--|use\s|go\s*$)"
+_TOKEN = rf"(?:{_PIECE})(?:\s*\+\s*(?:{_PIECE}))*+|[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:null)"
+_STATEMENT = (r"(?i)^\s*insert\s+into\s+(?:\[?dbo\]?\.)?\[?(\w+)\]?\s*\(([^)]*)\)\s*values\s*"
+              rf"\(\s*((?:{_TOKEN})\s*(?:,\s*(?:{_TOKEN})\s*)*+)\)\s*;?\s*$")
+_SKIP = r"(?i)^\s*($|--|use\s)"
 
 
 def _decode(token: Column, kind: T.DataType) -> Column:
