@@ -46,26 +46,38 @@ def training_terms(docs: DataFrame, labels: DataFrame, most: int) -> list[tuple[
     return sorted((r.terms, r.toxic) for r in rows.toLocalIterator())
 
 
-def meeting_terms(column: np.ndarray, owner: np.ndarray, n_terms: int, labels: np.ndarray,
-                  scores: np.ndarray, chance: float) -> np.ndarray:
+def meeting_terms(column: np.ndarray, owner: np.ndarray, labels: np.ndarray, scores: np.ndarray, chance: float) -> np.ndarray:
     """Which terms meet another one in texts whose labels the single terms do not explain.
 
+    ``column`` and ``owner`` are the term and the text of each occurrence, by text;
     ``scores`` are the labels that single terms let expect. A pair counts if
     the texts with both terms have more or fewer toxic ones than expected, by
     ``chance`` times the spread; one text more in the spread keeps out pairs
-    that few texts have.
+    that few texts have. A pair has no more surplus than each of its terms,
+    so terms with too little of it are left out before pairs are counted.
     """
-    excess, spread = np.zeros((n_terms, n_terms), np.float32), np.ones((n_terms, n_terms), np.float32)
-    for lo in range(0, len(labels), 2048):
-        a, b = np.searchsorted(owner, (lo, lo + 2048))
-        p = scores[lo:lo + 2048, None].astype(np.float32)
-        there = np.zeros((len(p), n_terms), np.float32)
-        there[owner[a:b] - lo, column[a:b]] = 1
-        excess += there.T @ (there * (labels[lo:lo + 2048, None].astype(np.float32) - p))
-        spread += there.T @ (there * (p * (1 - p)))
-    found = np.abs(excess) > chance * np.sqrt(spread)
-    np.fill_diagonal(found, False)
-    return found.any(1)
+    surplus = labels - scores
+    most = [np.bincount(column, weights=np.maximum(sign * surplus[owner], 0), minlength=BUCKETS) for sign in (1, -1)]
+    able = np.flatnonzero(np.maximum(*most) > chance)
+    place = np.full(BUCKETS, -1)
+    place[able] = np.arange(len(able))
+    kept = place[column] >= 0
+    column, owner = place[column[kept]], owner[kept]
+    starts = np.searchsorted(owner, np.arange(len(labels) + 1))
+    by_term = np.argsort(column, kind="stable")
+    ends = np.cumsum(np.bincount(column, minlength=len(able)))
+    found = []
+    for term, end in enumerate(ends):
+        texts = owner[by_term[ends[term - 1] if term else 0:end]]
+        sizes = starts[texts + 1] - starts[texts]
+        # The places of all terms of these texts.
+        others = column[np.repeat(starts[texts] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+        excess = np.bincount(others, weights=np.repeat(surplus[texts], sizes), minlength=len(able))
+        spread = np.bincount(others, weights=np.repeat(scores[texts] * (1 - scores[texts]), sizes), minlength=len(able))
+        excess[term] = 0
+        if (np.abs(excess) > chance * np.sqrt(1 + spread)).any():
+            found.append(able[term])
+    return np.array(found, np.int64)
 
 
 class FactorizationMachine:
@@ -74,13 +86,12 @@ class FactorizationMachine:
     On its own, a term counts by its log ratio between the classes, or 0 where
     the sample could show it by chance, so a long text's many common words do
     not drown the few that matter. In pairs no term counts less than 1, whatever
-    its ratio: words that are harmless apart can be toxic together. The ``most``
-    most frequent terms are looked through for such meetings.
+    its ratio: words that are harmless apart can be toxic together. All terms
+    are looked through for such meetings.
     """
 
     def __init__(self, rows: list[tuple[list[int], int]], steps: int = 300, rate: float = 0.3,
-                 penalty: float = 1e-5, chance: float = 5.0, seed: int = 5,
-                 most: int = 2_000, pair_chance: float = 7.0):
+                 penalty: float = 1e-5, chance: float = 5.0, seed: int = 5, pair_chance: float = 7.0):
         labels = np.array([y for _, y in rows], float)
         sizes = np.array([len(t) for t, _ in rows], np.int64)
         flat = np.concatenate([np.asarray(t, np.int64) for t, _ in rows]) if rows else np.zeros(0, np.int64)
@@ -96,14 +107,8 @@ class FactorizationMachine:
         self.bias = float(np.log((n1 + 0.5) / (n0 + 0.5)))
         self.in_pairs = np.where(np.abs(value) < 1, 1.0, value)
         scores = self.train(np.flatnonzero(value), value, flat, owner, labels, steps, rate, penalty, None)
-        frequent = np.sort(np.argsort(-(with_1 + with_0), kind="stable")[:most])
-        frequent = frequent[(with_1 + with_0)[frequent] > 0]
-        if len(frequent):
-            place = np.full(BUCKETS, -1)
-            place[frequent] = np.arange(len(frequent))
-            used = place[flat] >= 0
-            frequent = frequent[meeting_terms(place[flat][used], owner[used], len(frequent), labels, scores, pair_chance)]
-        self.train(np.union1d(np.flatnonzero(value), frequent), value, flat, owner, labels, steps, rate, penalty, seed)
+        meeting = meeting_terms(flat, owner, labels, scores, pair_chance)
+        self.train(np.union1d(np.flatnonzero(value), meeting), value, flat, owner, labels, steps, rate, penalty, seed)
 
     def train(self, terms: np.ndarray, value: np.ndarray, flat: np.ndarray, owner: np.ndarray, labels: np.ndarray,
               steps: int, rate: float, penalty: float, seed: int | None) -> np.ndarray:
