@@ -9,16 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from joinery.functions import metrics as m
 from joinery.model import COLUMN_DEFAULTS, SCHEMAS, mandatory_columns
 from joinery.operators.quality import order_line_rule
-
-ROWS_PER_BUCKET = 4_000_000
+from joinery.operators.ranges import number_rows
+from joinery.operators.scans import follow_prices
 
 
 def apply_defaults(table: str, df: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -43,41 +41,18 @@ def apply_defaults(table: str, df: DataFrame, as_of: dt.datetime) -> DataFrame:
     return df.select(*cols)
 
 
-def allocate_ids(new: DataFrame, order_col: str, base: DataFrame | int,
-                 id_col: str = "new_id", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Number ``new`` consecutively from ``max + 1`` in ``order_col`` order.
+def top_id(table: DataFrame) -> int:
+    """The largest id of a table, 0 if it is empty."""
+    return table.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+
+
+def allocate_ids(new: DataFrame, order_col: str, base: DataFrame | int, id_col: str = "new_id", ranges: int | None = None) -> DataFrame:
+    """Number ``new`` consecutively from ``max + 1`` in ``order_col`` order, which must be unique.
 
     ``base`` is either the table whose largest ``id`` the ids continue
-    from (1 when it is empty) or that largest id itself. ``order_col``
-    must be unique. Rows are range-partitioned on ``order_col``, numbered
-    within each range by a window over that range only, and shifted by the
-    sizes of the earlier ranges, so no step runs on a single partition
-    however many rows there are.
+    from (1 when it is empty) or that largest id itself.
     """
-    if isinstance(base, int):
-        top = F.lit(base).cast("bigint")
-    else:
-        top = F.lit(base.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]).cast("bigint")
-    n = new.count()
-    buckets = max(1, -(-n // rows_per_bucket))
-    if buckets == 1:
-        bucketed = new.withColumn("_bucket", F.lit(0))
-    else:
-        from joinery.session import checkpoint
-        # Range partitions are consecutive ranges of order_col, numbered in
-        # order; checkpointing fixes them so sizes and numbering agree.
-        bucketed = checkpoint(new.repartitionByRange(buckets, order_col)
-                              .withColumn("_bucket", F.spark_partition_id()))
-    sizes = bucketed.groupBy("_bucket").agg(F.count("*").alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_bucket")
-                                               .rowsBetween(Window.unboundedPreceding, -1)),
-                              F.lit(0)))
-    within = Window.partitionBy("_bucket").orderBy(order_col)
-    return (bucketed.withColumn("_rn", F.row_number().over(within))
-            .join(F.broadcast(offsets.select("_bucket", "_offset")), "_bucket", "inner")
-            .withColumn(id_col, top + F.col("_offset") + F.col("_rn"))
-            .drop("_bucket", "_rn", "_offset"))
+    return number_rows(new, [order_col], id_col, 1 + (base if isinstance(base, int) else top_id(base)), ranges)
 
 
 def freeze_line_prices(lines: DataFrame, products: DataFrame, elements: DataFrame,
@@ -133,92 +108,15 @@ def insert_order_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
             .unionByName(rejected.select(*cols, F.lit(False).alias("accepted"), "rule")))
 
 
-# State kept per product by the labour-price fold.
-_FOLD_SCHEMA = T.StructType([T.StructField("change_id", T.LongType()),
-                             T.StructField("labor_ok", T.BooleanType())])
-
-
-def _labor_fold(batches):
-    """Accept or refuse labour changes, scanning rows sorted by (product, change).
-
-    Every row carries its product's stored price, which opens each product's
-    scan; a change is accepted when within [0.1 x, 2.0 x] of the price then in
-    force. Batches of one partition arrive in order, so the price carries
-    across batch boundaries.
-    """
-    current, price = None, None
-    for pdf in batches:
-        ids, ok = [], []
-        for product, change_id, new, stored in zip(pdf["product_id"].tolist(),
-                                                   pdf["change_id"].tolist(),
-                                                   pdf["labor_price"].tolist(),
-                                                   pdf["base_price"].tolist()):
-            if product != current:
-                current, price = product, stored
-            good = not (new > price * 2.0 or new < price * 0.1)
-            if good:
-                price = new
-            ids.append(change_id)
-            ok.append(good)
-        yield pd.DataFrame({"change_id": pd.Series(ids, dtype="int64"),
-                            "labor_ok": pd.Series(ok, dtype="bool")})
-
-
-def _labor_rounds(rows: DataFrame, base: DataFrame, rows_per_chunk: int) -> DataFrame:
-    """Labour verdicts for products with very many changes, without one task per product.
-
-    Guess every change accepted, then repeat: each change meets the price
-    of the latest change before it that is guessed accepted (or the stored
-    price), found with a window inside each change-id chunk plus a carry from
-    earlier chunks, and is re-judged against it. A verdict depends only on
-    earlier changes, so each round fixes at least the earliest wrong guess,
-    and when no guess changes the verdicts are the sequential ones.
-    """
-    from pyspark.sql import Window
-
-    from joinery.session import checkpoint
-
-    lo, hi, n = rows.agg(F.min("change_id"), F.max("change_id"), F.count("*")).first()
-    chunks = max(1, -(-n // rows_per_chunk))
-    width = max(1, -(-(hi - lo + 1) // chunks))
-    r = checkpoint(rows.join(base, "product_id", "inner")
-                    .withColumn("_c", F.floor((F.col("change_id") - F.lit(lo)) / F.lit(width)))
-                    .withColumn("accepted", F.lit(True)))
-    inside = (Window.partitionBy("product_id", "_c").orderBy("change_id")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    earlier = (Window.partitionBy("product_id").orderBy("_c")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    while True:
-        tails = (r.groupBy("product_id", "_c")
-                 .agg(F.max_by(F.when(F.col("accepted"), F.col("labor_price")),
-                               F.when(F.col("accepted"), F.col("change_id"))).alias("_tail")))
-        carry = tails.withColumn("_carry", F.last("_tail", ignorenulls=True).over(earlier)).drop("_tail")
-        state = F.coalesce(F.col("_within"), F.col("_carry"), F.col("base_price"))
-        judged = (r.withColumn("_within", F.last(F.when(F.col("accepted"), F.col("labor_price")),
-                                                 ignorenulls=True).over(inside))
-                  .join(carry, ["product_id", "_c"], "left")
-                  .withColumn("_ok", ~((F.col("labor_price") > state * F.lit(2.0))
-                                       | (F.col("labor_price") < state * F.lit(0.1))))
-                  .drop("_within", "_carry"))
-        nxt = checkpoint(judged)
-        changed = nxt.filter(F.col("_ok") != F.col("accepted")).limit(1).count()
-        r = nxt.drop("accepted").withColumnRenamed("_ok", "accepted")
-        if changed == 0:
-            return r.select("change_id", F.col("accepted").alias("labor_ok"))
-
-
-def merge_product_updates(products: DataFrame, changes: DataFrame, hot_rows: int = 2_000_000,
-                          rows_per_chunk: int = 500_000) -> tuple[DataFrame, DataFrame]:
+def merge_product_updates(products: DataFrame, changes: DataFrame, ranges: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply a change log to products in change_id order; return (products, refused).
 
     A NULL value leaves its column alone. A change is refused whole, and
     changes nothing, when its product is unknown, when it sets stock below
     0, or when it moves the labour price above 2.0 x or below 0.1 x of the
     price the product has at that moment. Only that last test depends on
-    earlier changes, so only changes carrying a labour price go through the
-    ordered per-product scan (one pass over partitions sorted by product and
-    change id); a product with more than ``hot_rows`` such changes is judged
-    in parallel chunks instead (``_labor_rounds``). Every other decision, and
+    earlier changes, so only changes carrying a labour price are followed in
+    order (``scans.follow_prices``). Every other decision, and
     the final values (the latest accepted non-NULL value per column), are
     plain joins and aggregates.
     """
@@ -230,18 +128,8 @@ def merge_product_updates(products: DataFrame, changes: DataFrame, hot_rows: int
     labor = c.filter(F.col("rule").isNull() & F.col("labor_price").isNotNull()).select(
         "product_id", "change_id", "labor_price")
     prices = products.select(F.col("id").alias("product_id"), F.col("labor_price").alias("base_price"))
-    counts = labor.groupBy("product_id").agg(F.count("*").alias("_n"))
-    hot = counts.filter(F.col("_n") > hot_rows).select("product_id")
-    hot_verdicts = None
-    if hot.limit(1).count():
-        hot_verdicts = _labor_rounds(labor.join(hot, "product_id", "left_semi"), prices,
-                                     rows_per_chunk)
-        labor = labor.join(hot, "product_id", "left_anti")
-    verdicts = (labor.join(prices, "product_id", "inner")
-                .repartition("product_id").sortWithinPartitions("product_id", "change_id")
-                .mapInPandas(_labor_fold, _FOLD_SCHEMA))
-    if hot_verdicts is not None:
-        verdicts = verdicts.unionByName(hot_verdicts)
+    verdicts = follow_prices(labor.join(prices, "product_id"), "product_id", "change_id", "labor_price", "base_price",
+                             ranges).withColumnRenamed("accepted", "labor_ok")
     c = (c.join(verdicts, "change_id", "left")
          .withColumn("rule", F.coalesce(F.col("rule"),
                                         F.when(~F.col("labor_ok"), F.lit("labor_price_jump"))))

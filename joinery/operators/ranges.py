@@ -14,12 +14,14 @@ from joinery.session import checkpoint
 TURNS_PER_RANGE = 200_000
 
 
-def in_ranges(df: DataFrame, *order: str) -> DataFrame:
+def in_ranges(df: DataFrame, *order: str, ranges: int | None = None) -> DataFrame:
     """``df`` with ``range``: consecutive ranges of ``order``, numbered in order.
 
-    The rows are stored, so every later use sees the same ranges.
+    Ranges are sorted and stored, one partition each, so every later use sees the
+    same ones. Their number is ``ranges``, or follows from the session's shuffle partitions.
     """
-    return checkpoint(df.repartitionByRange(*order).withColumn("range", F.spark_partition_id().cast("long")))
+    dealt = df.repartitionByRange(*order) if ranges is None else df.repartitionByRange(ranges, *order)
+    return checkpoint(dealt.sortWithinPartitions(*order).withColumn("range", F.spark_partition_id().cast("long")))
 
 
 def earlier_ranges(*partition: str, by: str = "range"):
@@ -27,14 +29,15 @@ def earlier_ranges(*partition: str, by: str = "range"):
     return Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def number_rows(df: DataFrame, order: list[str], name: str, start: int = 1) -> DataFrame:
+def number_rows(df: DataFrame, order: list[str], name: str, start: int = 1, ranges: int | None = None) -> DataFrame:
     """``df`` with ``name``: consecutive numbers from ``start`` in ``order``, which must be unique."""
-    rows = in_ranges(df, *order)
+    rows = in_ranges(df, *order, ranges=ranges)
     sizes = rows.groupBy("range").agg(F.count("*").alias("_rows"))
     before = sizes.select("range", F.coalesce(F.sum("_rows").over(earlier_ranges()), F.lit(0)).alias("_before"))
-    here = Window.partitionBy("range").orderBy(*order)
+    # Each range is a sorted partition, in which these ids count up in their lower 33 bits.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1
     # One row per range, however many rows there are.
-    return (rows.withColumn("_place", F.row_number().over(here)).join(F.broadcast(before), "range")
+    return (rows.withColumn("_place", place).join(F.broadcast(before), "range")
             .withColumn(name, F.lit(start - 1).cast("long") + F.col("_before") + F.col("_place"))
             .drop("range", "_before", "_place"))
 

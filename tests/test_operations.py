@@ -30,7 +30,7 @@ def test_operation_matches_sql(spark, name, sql, key, scale):
 
 def test_allocate_ids_across_buckets(spark):
     new = spark.range(0, 5000).select((F.col("id") * 7 + 3).alias("seq"))
-    got = ch.allocate_ids(new, "seq", 100, "new_id", rows_per_bucket=700).orderBy("seq").collect()
+    got = ch.allocate_ids(new, "seq", 100, "new_id", ranges=7).orderBy("seq").collect()
     assert [r.new_id for r in got] == list(range(101, 5101))
 
 
@@ -59,8 +59,8 @@ def _brute_merge(products, changes):
     return state, refused
 
 
-@pytest.mark.parametrize("hot_rows,chunk", [(2_000_000, 500_000), (5, 7), (0, 1)])
-def test_merge_product_updates_matches_one_at_a_time(spark, hot_rows, chunk):
+@pytest.mark.parametrize("ranges", [None, 5, 60])
+def test_merge_product_updates_matches_one_at_a_time(spark, ranges):
     import random
     rng = random.Random(7)
     products = [(i, float(rng.choice([0, 10, 50, 100])), rng.randint(0, 20)) for i in range(1, 30)]
@@ -77,7 +77,7 @@ def test_merge_product_updates_matches_one_at_a_time(spark, hot_rows, chunk):
     cdf = spark.createDataFrame(
         [(c, p, lp, st, dt.datetime(2025, 1, 1)) for c, p, lp, st in changes],
         SCHEMAS["product_updates"]).dropDuplicates(["change_id"])
-    out, refused = ch.merge_product_updates(pdf, cdf, hot_rows=hot_rows, rows_per_chunk=chunk)
+    out, refused = ch.merge_product_updates(pdf, cdf, ranges)
     got_state = {r.id: [r.labor_price, r.current_stock] for r in out.collect()}
     got_refused = {r.change_id: r.rule for r in refused.collect()}
     assert got_state == expected_state
