@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from joinery.session import checkpoint
 
-TURNS_PER_RANGE = 200_000
+TURNS_PER_RANGE = 10_000
 
 
 def in_ranges(df: DataFrame, *order: str, ranges: int | None = None) -> DataFrame:

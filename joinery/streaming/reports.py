@@ -2,8 +2,8 @@
 
 Both jobs read a folder of Parquet files as a stream, drop rows delivered
 twice with Spark's streaming de-duplication state, keep a running aggregate
-in the state store, and publish each micro-batch's updated groups through an
-:class:`EpochLog`, so a stop and restart from the checkpoint neither loses
+in the state store, and publish each micro-batch's updated groups, of which
+the latest counts, so a stop and restart from the checkpoint neither loses
 nor double-counts a row. Late rows are never dropped: there is no
 watermark, so every group stays open.
 """
@@ -15,29 +15,13 @@ from pyspark.sql import functions as F
 
 from joinery.functions.expressions import line_total
 from joinery.model import SCHEMAS
-from joinery.streaming.commit import EpochLog, stream_source
+from joinery.streaming.batches import add_batch, latest, read_batches, run_available, stream_source
 
 MONTHLY_KEY = ["sales_year", "sales_month", "product_name"]
 
 
-def _publish(log: EpochLog, name: str):
-    def publish(batch: DataFrame, epoch: int) -> None:
-        if log.committed(epoch):
-            return
-        attempt = log.new_attempt(epoch)
-        batch.write.parquet(f"{attempt}/{name}.parquet")
-        log.commit(epoch, attempt)
-    return publish
-
-
-def _run(df: DataFrame, out: str, publish, mode: str = "update", available_now: bool = True):
-    writer = (df.writeStream.outputMode(mode).foreachBatch(publish)
-              .option("checkpointLocation", f"{out.rstrip('/')}/checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+REPORT = "sales_year int, sales_month int, product_name string, total_quantity long, total_revenue double"
+HOUR_PRODUCT = "window_start timestamp_ntz, product_id long, requests long, units long"
 
 
 def monthly_sales_stream(spark: SparkSession, lines_source: str, orders: DataFrame,
@@ -59,18 +43,13 @@ def monthly_sales_stream(spark: SparkSession, lines_source: str, orders: DataFra
                        F.month("order_date").alias("sales_month"), "product_name")
               .agg(F.sum("quantity").cast("bigint").alias("total_quantity"),
                    F.sum(line_total()).alias("total_revenue")))
-    log = EpochLog(spark, out)
-    _run(report, out, _publish(log, "report"))
+    run_available(report, out, lambda batch, epoch: add_batch(batch, out, "report", epoch), "update")
     return current_monthly_sales(spark, out)
 
 
 def current_monthly_sales(spark: SparkSession, out: str) -> DataFrame:
     """The report as last published by ``monthly_sales_stream`` under ``out``."""
-    rows = EpochLog(spark, out).latest_by_key("report", MONTHLY_KEY)
-    if rows is None:
-        return spark.createDataFrame([], "sales_year int, sales_month int, product_name string, "
-                                         "total_quantity bigint, total_revenue double")
-    return rows.select("sales_year", "sales_month", "product_name", "total_quantity", "total_revenue")
+    return latest(read_batches(spark, out, "report", REPORT), *MONTHLY_KEY).drop("epoch")
 
 
 def request_volume_by_hour(spark: SparkSession, requests_source: str, out: str,
@@ -88,17 +67,13 @@ def request_volume_by_hour(spark: SparkSession, requests_source: str, out: str,
                    .groupBy(F.window("requested_at", "1 hour").start.alias("window_start"),
                             "product_id")
                    .agg(F.count("*").alias("requests"), F.sum("quantity").alias("units")))
-    log = EpochLog(spark, out)
-    _run(per_product, out, _publish(log, "hour_product"))
+    run_available(per_product, out, lambda batch, epoch: add_batch(batch, out, "hour_product", epoch), "update")
     return current_request_volume(spark, out)
 
 
 def current_request_volume(spark: SparkSession, out: str) -> DataFrame:
     """Hourly request volume as last published by ``request_volume_by_hour``."""
-    rows = EpochLog(spark, out).latest_by_key("hour_product", ["window_start", "product_id"])
-    if rows is None:
-        return spark.createDataFrame([], "window_start timestamp_ntz, requests bigint, "
-                                         "units bigint, products bigint")
+    rows = latest(read_batches(spark, out, "hour_product", HOUR_PRODUCT), "window_start", "product_id")
     return (rows.groupBy("window_start")
             .agg(F.sum("requests").cast("bigint").alias("requests"),
                  F.sum("units").cast("bigint").alias("units"),

@@ -16,8 +16,8 @@ from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duckdb_rows
 
 
-@pytest.mark.parametrize("seed,turns", [(1, 3), (2, 40), (3, 10**6)])
-def test_dispatch_equals_serving_one_order_at_a_time(spark, seed, turns):
+@pytest.mark.parametrize("seed,turns,rest", [(1, 3, 0), (2, 40, 20), (3, 10**6, 10**6)])
+def test_dispatch_equals_serving_one_order_at_a_time(spark, seed, turns, rest):
     """Made-up orders over few products, so that most of them compete; ``turns`` cuts product 1 into many ranges."""
     rng = random.Random(seed)
     stock = {i: rng.choice([-3, 0, 5, 30, 60]) for i in range(1, 9)}
@@ -39,7 +39,7 @@ def test_dispatch_equals_serving_one_order_at_a_time(spark, seed, turns):
                     left[k] -= q
     products = spark.createDataFrame([(i, "n", 1.0, q, 1, 1, 1.4) for i, q in stock.items()], SCHEMAS["products"])
     got = p.plan_dispatch(spark.createDataFrame(orders, SCHEMAS["shop_orders"]), spark.createDataFrame(lines, SCHEMAS["order_details"]),
-                          spark.createDataFrame([(n,) for n in shipped], "order_id long"), products, turns)
+                          spark.createDataFrame([(n,) for n in shipped], "order_id long"), products, turns, rest)
     assert {r.order_id: (r.ships, r.short_products) for r in got.collect()} == expected
     assert 0 < sum(ships for ships, _ in expected.values()) < len(expected)
 

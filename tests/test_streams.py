@@ -9,7 +9,6 @@ from joinery.model import Snapshot
 from joinery.operators import sales as sales_ops
 from joinery.plans import streams
 from joinery.streaming import reports
-from joinery.streaming.commit import EpochLog
 from tests.oracle import assert_same_rows
 
 
@@ -117,11 +116,26 @@ def test_place_orders_stream_matches_batch(spark, small_root, late_side):
     assert g == e
 
 
-def test_half_written_marker_does_not_stop_an_epoch(spark, tmp_path):
-    log = EpochLog(spark, str(tmp_path))
-    os.makedirs(f"{log._marker(0)}/cut-short/_temporary")
-    assert log.commits() is None and not log.committed(0)
-    log.commit(0, log.new_attempt(0))
-    os.makedirs(f"{log._marker(1)}/cut-short/_temporary")
-    log.commit(1, log.new_attempt(1))
-    assert sorted(r.epoch for r in log.commits().collect()) == [0, 1]
+def test_a_repeated_batch_counts_once(spark, small_root, monkeypatch):
+    """A stop after a batch has written its tables makes Spark run it again."""
+    from joinery.operators.ordering import place_orders
+    from joinery.streaming import operations
+    s = Snapshot(spark, small_root)
+    work = tempfile.mkdtemp(prefix="run-")
+    source, out = os.path.join(work, "source"), os.path.join(work, "out")
+    s.raw("order_requests").coalesce(1).write.parquet(source)
+    run = operations.run_available
+
+    def stop_after_writing(df, out, handle, mode):
+        def stopped(batch, epoch):
+            handle(batch, epoch)
+            raise RuntimeError("stopped")
+        with pytest.raises(Exception, match="stopped"):
+            run(df, out, stopped, mode)
+
+    monkeypatch.setattr(operations, "run_available", stop_after_writing)
+    operations.place_orders_stream(spark, source, s, out)
+    monkeypatch.setattr(operations, "run_available", run)
+    got = operations.place_orders_stream(spark, source, s, out)
+    assert spark.read.parquet(f"{out}/outcomes.parquet").count() == 2 * got.count()
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in place_orders(s, s.order_requests)[0].collect()}
