@@ -147,12 +147,12 @@ def stock_coverage_days(products: DataFrame, lines: DataFrame, orders: DataFrame
                         as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Days of stock left at the sales rate of the 30 days before ``as_of``.
 
-    Orders after ``as_of`` also count. ``lines`` must hold one row per line id.
+    Orders after ``as_of`` also count. Lines repeated under one id count once; they are looked for among the recent lines only.
     """
     start = recent_sales_start(as_of)
     recent = orders.filter(F.col("order_date") >= F.lit(start)).select(F.col("id").alias("order_id"))
-    sold = (lines.select("order_id", "product_id", "quantity")
-            .join(recent, "order_id", "inner")
+    sold = (lines.select("id", "order_id", "product_id", "quantity")
+            .join(recent, "order_id", "inner").dropDuplicates(["id"])
             .groupBy("product_id").agg(F.sum("quantity").alias("sold")))
     return (products.select(F.col("id").alias("product_id"), "current_stock")
             .join(sold, "product_id", "left")

@@ -57,7 +57,7 @@ def stock_coverage_days(spark: SparkSession, root: str,
                         as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Days of stock left at the last 30 days' sales rate, per product."""
     s = Snapshot(spark, root)
-    return m.stock_coverage_days(s.products, s.order_lines(), s.shop_orders, as_of)
+    return m.stock_coverage_days(s.products, s.raw("order_details"), s.shop_orders, as_of)
 
 
 def pending_production(spark: SparkSession, root: str) -> DataFrame:
