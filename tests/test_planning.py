@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from joinery.model import SCHEMAS, Snapshot
 from joinery.operators import changes as ch
 from joinery.operators import planning as p
+from joinery.operators import risks
 from joinery.operators.baskets import PRODUCTS_BOUGHT_TOGETHER_SQL, products_bought_together
 from joinery.operators.ranges import number_rows, running_total
-from joinery.plans import deliveries, planning
+from joinery.plans import deliveries, operations, planning
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -133,20 +134,34 @@ def test_shipments_match_sql_and_publish_all_rows(spark, tmp_path, scale):
         assert failed.filter("rule is null").isEmpty()
 
 
+# What is left after every order with a line of a non-positive quantity is cancelled.
+CANCELLED = "SELECT id FROM shop_orders WHERE id IN (SELECT order_id FROM order_details WHERE quantity <= 0)"
+LEFT = {
+    "shop_orders": f"SELECT id FROM shop_orders WHERE id NOT IN ({CANCELLED})",
+    "order_details": f"SELECT DISTINCT id FROM order_details WHERE order_id NOT IN ({CANCELLED})",
+    "products": f"""SELECT id, (current_stock + COALESCE((SELECT SUM(quantity) FROM (SELECT DISTINCT * FROM order_details) l
+                    WHERE l.product_id = p.id AND order_id IN ({CANCELLED})), 0))::INT AS current_stock FROM products p""",
+}
+
+
+def assert_left(spark, root, out, tables):
+    for name, sql in tables.items():
+        columns, _ = duckdb_rows(root, sql)
+        assert_same_rows(spark.read.parquet(f"{out}/{name}.parquet").select(*columns), root, sql, ["id"])
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_refunds_match_sql_and_leave_the_other_orders(spark, tmp_path, scale):
     root, out = data_dir(scale), str(tmp_path / "out")
     assert_same_rows(deliveries.refund_cancelled_orders(spark, root, out), root, deliveries.REFUND_CANCELLED_ORDERS_SQL, ["shipment_id"])
-    cancelled = "SELECT id FROM shop_orders WHERE id IN (SELECT order_id FROM order_details WHERE quantity <= 0)"
-    for name, sql in {
-        "shop_orders": f"SELECT id FROM shop_orders WHERE id NOT IN ({cancelled})",
-        "order_details": f"SELECT DISTINCT id FROM order_details WHERE order_id NOT IN ({cancelled})",
-        "shipments": f"SELECT id FROM shipments WHERE order_id NOT IN ({cancelled})",
-        "products": f"""SELECT id, (current_stock + COALESCE((SELECT SUM(quantity) FROM (SELECT DISTINCT * FROM order_details) l
-                        WHERE l.product_id = p.id AND order_id IN ({cancelled})), 0))::INT AS current_stock FROM products p""",
-    }.items():
-        columns, _ = duckdb_rows(root, sql)
-        assert_same_rows(spark.read.parquet(f"{out}/{name}.parquet").select(*columns), root, sql, ["id"])
+    assert_left(spark, root, out, LEFT | {"shipments": f"SELECT id FROM shipments WHERE order_id NOT IN ({CANCELLED})"})
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_cancelling_publishes_the_other_orders(spark, tmp_path, scale):
+    root, out = data_dir(scale), str(tmp_path / "out")
+    assert operations.cancel_orders(spark, root, out).filter("status = 'cancelled'").count() > 0
+    assert_left(spark, root, out, LEFT)
 
 
 def test_checked_changes_keep_the_delivery_keys(spark, small_root):
@@ -167,3 +182,10 @@ def test_checked_changes_keep_the_delivery_keys(spark, small_root):
     payments = spark.createDataFrame([(10**9, taken.upper() + " "), (10**9 + 1, "x" * 256)], "id long, transaction_id string")
     _, refused = ch.insert_rows(s, "payments", payments, now, "quarantine")
     assert {r.id - 10**9: r.rule for r in refused.collect()} == {0: "unique", 1: "string_length"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_retention_and_supplier_risk_match_sql(spark, scale):
+    root = data_dir(scale)
+    assert_same_rows(planning.customer_retention(spark, root), root, risks.CUSTOMER_RETENTION_SQL, ["cohort_year", "cohort_month", "months_since"])
+    assert_same_rows(planning.supplier_outage(spark, root), root, risks.SUPPLIER_OUTAGE_SQL, ["supplier_id"])
