@@ -11,9 +11,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from joinery.plans import ingest, metrics, operations, quality, reports, sales, streams, views
+from joinery.plans import branches, deliveries, dumps, ingest, metrics, operations, planning, quality, reports, sales, streams, views
 
-MODULES = [sales, metrics, views, reports, quality, operations, ingest, streams]
+MODULES = [sales, metrics, views, reports, quality, operations, planning, deliveries, ingest, dumps, branches, streams]
 
 
 def jobs() -> dict:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from joinery.operators.ranges import number_rows, running_total
 from joinery.session import checkpoint
 
 PRODUCTS_PER_BLOCK = 500
+# So many of the best-selling products are sent to every task.
+BEST_SELLERS = 10_000
 
 
 def products_bought_together(lines: DataFrame, min_orders: int = 5, block: int = PRODUCTS_PER_BLOCK) -> DataFrame:
@@ -54,3 +59,52 @@ FROM h a JOIN h b ON a.order_id = b.order_id AND a.product_id < b.product_id
 JOIN n na ON na.product_id = a.product_id JOIN n nb ON nb.product_id = b.product_id
 GROUP BY 1, 2 HAVING COUNT(*) >= 5
 """
+
+
+def recommend_products(customers: DataFrame, products: DataFrame, orders: DataFrame, lines: DataFrame, cutoff: dt.date,
+                       count: int = 10) -> DataFrame:
+    """The ``count`` products most often ordered before ``cutoff`` that each customer hasn't ordered yet.
+
+    Returns customer_id, rank from 1 and product_id, fewer rows where fewer such
+    products exist. An order holds a product if it has a line of it with a
+    positive quantity; orders without a date don't count; equally frequent products rank by id.
+
+    Products are ranked once for all. A customer's n-th new product lies n places
+    down that ranking, plus one for every ordered product above it. An
+    ordered product lies above it if fewer than n new ones precede it, so counts of ordered
+    products by the number of new ones before them give all places, and
+    no customer meets the whole catalogue.
+    """
+    dated = orders.filter(F.col("order_date") < F.lit(cutoff)).select(F.col("id").alias("order_id"), "customer_id")
+    held = lines.filter("quantity > 0").select("order_id", "product_id").distinct().join(dated, "order_id")
+    pairs = checkpoint(held.groupBy("customer_id", "product_id").agg(F.count_distinct("order_id").alias("orders")))
+    popular = pairs.groupBy("product_id").agg(F.sum("orders").alias("orders"))
+    ranking = (products.select(F.col("id").alias("product_id")).distinct().join(popular, "product_id", "left")
+               .select("product_id", (-F.coalesce("orders", F.lit(0))).alias("order")))
+    ranking = checkpoint(number_rows(ranking, ["order", "product_id"], "place").select("product_id", "place"))
+
+    ordered = pairs.select("customer_id", "product_id").join(ranking, "product_id").withColumn("one", F.lit(1))
+    ordered = running_total(ordered, "customer_id", "place", "one", "ordered_before")
+    new_before = F.col("place") - 1 - F.col("ordered_before")
+    above = (ordered.filter(new_before < count).groupBy("customer_id")
+             .agg(*[F.count_if(new_before < n).alias(f"above{n}") for n in range(1, count + 1)]))
+    places = F.array(*[F.lit(n) + F.coalesce(f"above{n}", F.lit(0)) for n in range(1, count + 1)])
+    wanted = (customers.select(F.col("id").alias("customer_id")).distinct().join(above, "customer_id", "left")
+              .select("customer_id", F.posexplode(places).alias("rank", "place")))
+    # Nearly all customers want the same few products, which a shuffle would send to a few tasks.
+    best = F.col("place") <= BEST_SELLERS
+    found = (wanted.filter(best).join(F.broadcast(ranking.filter(best)), "place")
+             .unionByName(wanted.filter(~best).join(ranking.filter(~best), "place")))
+    return found.select("customer_id", (F.col("rank") + 1).alias("rank"), "product_id")
+
+
+# DuckDB statement of the ten recommendations for orders before October 2025, used to test them.
+RECOMMEND_PRODUCTS_SQL = """
+WITH h AS (SELECT DISTINCT o.customer_id, o.id AS order_id, l.product_id FROM order_details l JOIN shop_orders o ON o.id = l.order_id
+           WHERE l.quantity > 0 AND o.order_date < DATE '2025-10-01'),
+p AS (SELECT p.id AS product_id, COUNT(DISTINCT h.order_id) AS n FROM products p LEFT JOIN h ON h.product_id = p.id GROUP BY 1),
+c AS (SELECT DISTINCT id AS customer_id FROM customers)
+SELECT customer_id, CAST(ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY n DESC, product_id) AS INTEGER) AS rank, product_id
+FROM c CROSS JOIN p WHERE (customer_id, product_id) NOT IN (SELECT customer_id, product_id FROM h WHERE customer_id IS NOT NULL)
+QUALIFY rank <= 10
+"""

@@ -211,6 +211,24 @@ def audit_role_actions(log: DataFrame, grants: DataFrame, key: str = "action_id"
             .drop("_denied", "_granted"))
 
 
+def grant_usage(log: DataFrame, grants: DataFrame) -> DataFrame:
+    """How often and when last each granted right was used, to find those that can be revoked.
+
+    ``log`` holds role, action, object, column and acted_at. Returns role,
+    action, object and column of every GRANT, ``uses`` and ``last_used``. A right
+    counts every action that it covers, also where another one covers it or a
+    DENY forbids it; ``last_used`` is NULL if none of these has a time. The log is
+    summed up by kind of action first, so the join sees a few rows.
+    """
+    kinds = log.groupBy("role", F.upper("action").alias("action"), "object", "column").agg(
+        F.count("*").alias("n"), F.max("acted_at").alias("latest"))
+    g, k = grants.filter("effect = 'GRANT'").alias("g"), kinds.alias("k")
+    covered = F.expr("""g.role = k.role and g.action = k.action and g.object in ('*', k.object)
+                        and (g.column = '*' or g.column = k.column)""")
+    return (g.join(k, covered, "left").groupBy("g.role", "g.action", "g.object", "g.column")
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("uses"), F.max("latest").alias("last_used")))
+
+
 class RuleViolation(Exception):
     """A checked change was refused as a whole: the rows broke at least one rule."""
 
