@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict, deque
 from html import unescape
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -48,6 +49,8 @@ AWAY = frozenset("head nav aside footer form menu dialog".split())
 # (-4 to 2.5) they are of one size, so a block's neighbours can outweigh its place.
 IN_ASIDE, IN_MAIN, NO_HINT = -4.0, 3.0, 0.0
 NEXT_TO, SAME_PARENT = 0.2, 1.0
+# Less room than this on an edge is a rounding error.
+LEAST = 1e-9
 
 
 class Place(NamedTuple):
@@ -140,7 +143,7 @@ def min_cut(scores: list[float], edges: dict[tuple[int, int], float]) -> list[bo
 
     Nodes whose score outweighs all their edges take their own side at once
     and pass their edges on to their neighbours' scores. The rest are settled
-    by maximum flow along shortest paths.
+    by maximum flow, filling all shortest paths at a time.
     """
     around: list[dict[int, float]] = [{} for _ in scores]
     for (a, b), w in edges.items():
@@ -174,23 +177,36 @@ def min_cut(scores: list[float], edges: dict[tuple[int, int], float]) -> list[bo
             if label[j] is None:
                 room[i][j] = w
     while True:
-        came, queue = {source: source}, deque([source])
-        while queue and sink not in came:
+        steps, queue = {source: 0}, deque([source])
+        while queue:
             i = queue.popleft()
             for j, r in room[i].items():
-                if r > 1e-9 and j not in came:
-                    came[j] = i
+                if r > LEAST and j not in steps:
+                    steps[j] = steps[i] + 1
                     queue.append(j)
-        if sink not in came:
-            return [x if x is not None else i in came for i, x in enumerate(label)]
-        path, j = [], sink
-        while j != source:
-            path.append((came[j], j))
-            j = came[j]
-        flow = min(room[i][j] for i, j in path)
-        for i, j in path:
-            room[i][j] -= flow
-            room[j][i] += flow
+        if sink not in steps:
+            return [x if x is not None else i in steps for i, x in enumerate(label)]
+        # Fill all shortest paths before looking for longer ones; an arc that leads nowhere is tried once.
+        arcs = {i: list(room[i]) for i in steps}
+        path = [source]
+        while path:
+            i = path[-1]
+            if i == sink:
+                flow = min(room[a][b] for a, b in pairwise(path))
+                for a, b in pairwise(path):
+                    room[a][b] -= flow
+                    room[b][a] += flow
+                full = next(n for n, (a, b) in enumerate(pairwise(path), 1) if room[a][b] <= LEAST)
+                del path[full:]
+                continue
+            while arcs[i] and not (room[i][arcs[i][-1]] > LEAST and steps.get(arcs[i][-1]) == steps[i] + 1):
+                arcs[i].pop()
+            if arcs[i]:
+                path.append(arcs[i][-1])
+            else:
+                path.pop()
+                if path:
+                    arcs[path[-1]].pop()
 
 
 def main_text(html: str | None) -> str:
