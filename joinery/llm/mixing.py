@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from joinery.llm.tables import stored
-
-SPACE = " \t\n\x0b\x0c\r"
-DOCS_PER_SLOT = 20_000
+from joinery.operators.ranges import earlier_ranges, in_ranges
 
 
 def words(text: Column) -> Column:
@@ -42,7 +38,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], most: float) -> D
                          F.when(level.isNull(), limit).otherwise(F.least(limit, level * F.col("weight"))).alias("target"))
 
 
-def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: float = 3.0, seed: int = 17) -> DataFrame:
+def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: float = 3.0, seed: int = 17,
+        ranges: int | None = None) -> DataFrame:
     """How many words of each document a mix of all sources takes.
 
     Returns doc_id, size (words), source, source_size, target and taken, one
@@ -56,11 +53,10 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: float = 3.0
     Null or empty texts have size 0 and take nothing; a null source is a
     source of its own; repeated rows count once each; other columns are ignored.
 
-    A source is sorted in slots of the key's range, of about ``DOCS_PER_SLOT``
-    documents each, and slots are chained by their summed sizes, so no task
-    holds a whole source.
+    All documents are sorted by source and key and cut into even ranges
+    (``ranges`` of them, else as many as the session's shuffle partitions), which are
+    chained by their summed sizes, so no task holds a whole source.
     """
-    slots = max(1, math.ceil(docs.count() / DOCS_PER_SLOT))
     found = words(F.coalesce("text", F.lit("")))
     sized = (docs.select("doc_id", "source", found.alias("w"), F.xxhash64("text").alias("text_hash"))
              .select("doc_id", "source", "text_hash", F.size("w").cast("long").alias("size"),
@@ -68,21 +64,21 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: float = 3.0
     quality = F.when(F.col("size") > 1, F.greatest(F.log(F.col("distinct") + 1) / F.log(F.col("size") + 1), F.lit(0.1))).otherwise(1.0)
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), 11) + 0.5) / F.lit(2.0 ** 53)
     key = -F.log(draw) / quality
-    keyed = stored(sized.select("doc_id", "source", "size", "text_hash", key.alias("key"),
-                                    F.floor((1 - F.exp(-key)) * slots).alias("slot")))
+    # Stored before it is dealt out, as that reads its rows twice.
+    keyed = stored(sized.select("doc_id", "source", "size", "text_hash", key.alias("key")))
+    keyed = in_ranges(keyed, "source", "key", "doc_id", "text_hash", ranges=ranges)
 
-    slot_sizes = keyed.groupBy("source", "slot").agg(F.sum("size").alias("slot_size"))
-    earlier = Window.partitionBy("source").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    slot_sizes = slot_sizes.select(F.col("source").alias("slot_source"), F.col("slot").alias("slot_no"),
-                                   F.coalesce(F.sum("slot_size").over(earlier), F.lit(0)).alias("slots_before"))
+    range_sizes = keyed.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
+    range_sizes = range_sizes.select(F.col("source").alias("of_source"), F.col("range").alias("of_range"),
+                                     F.coalesce(F.sum("range_size").over(earlier_ranges("source")), F.lit(0)).alias("ranges_before"))
     targets = source_targets(keyed.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
-    plan = slot_sizes.join(targets, F.col("slot_source").eqNullSafe(F.col("source"))).drop("source")
+    plan = range_sizes.join(targets, F.col("of_source").eqNullSafe(F.col("source"))).drop("source")
 
-    in_slot = Window.partitionBy("source", "slot").orderBy("key", "doc_id", "text_hash").rowsBetween(Window.unboundedPreceding, -1)
-    ordered = keyed.withColumn("before", F.coalesce(F.sum("size").over(in_slot), F.lit(0)))
+    in_range = Window.partitionBy("source", "range").orderBy("key", "doc_id", "text_hash").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = keyed.withColumn("before", F.coalesce(F.sum("size").over(in_range), F.lit(0)))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     rest = F.col("target") - epochs * F.col("source_size")
-    enters = F.col("slots_before") + F.col("before") + F.col("size") / 2 <= rest
-    return (ordered.join(plan, F.col("source").eqNullSafe(F.col("slot_source")) & (F.col("slot") == F.col("slot_no")))
+    enters = F.col("ranges_before") + F.col("before") + F.col("size") / 2 <= rest
+    return (ordered.join(plan, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("range") == F.col("of_range")))
             .select("doc_id", "size", "source", "source_size", "target",
                     ((epochs + enters.cast("int")) * F.col("size")).cast("long").alias("taken")))
