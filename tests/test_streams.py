@@ -139,3 +139,22 @@ def test_a_repeated_batch_counts_once(spark, small_root, monkeypatch):
     got = operations.place_orders_stream(spark, source, s, out)
     assert spark.read.parquet(f"{out}/outcomes.parquet").count() == 2 * got.count()
     assert {tuple(r) for r in got.collect()} == {tuple(r) for r in place_orders(s, s.order_requests)[0].collect()}
+
+
+def _small_files(df, parts=6):
+    """A folder that holds ``df`` in ``parts`` small files."""
+    source = os.path.join(tempfile.mkdtemp(prefix="run-"), "source")
+    df.repartition(parts).write.parquet(source)
+    return source, os.path.join(os.path.dirname(source), "out")
+
+
+def _batches(spark, out, table):
+    return spark.read.parquet(f"{out}/{table}.parquet").select("epoch").distinct().count()
+
+
+def test_small_files_of_product_updates_are_one_batch(spark, small_root):
+    from joinery.streaming.operations import apply_product_updates_stream
+    s = Snapshot(spark, small_root)
+    source, out = _small_files(s.raw("product_updates"))
+    apply_product_updates_stream(spark, source, s.products, out)
+    assert _batches(spark, out, "changes") == 1
