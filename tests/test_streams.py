@@ -158,3 +158,11 @@ def test_small_files_of_product_updates_are_one_batch(spark, small_root):
     source, out = _small_files(s.raw("product_updates"))
     apply_product_updates_stream(spark, source, s.products, out)
     assert _batches(spark, out, "changes") == 1
+
+
+def test_small_files_of_requests_are_one_batch(spark, small_root):
+    from joinery.streaming.operations import place_orders_stream
+    s = Snapshot(spark, small_root)
+    source, out = _small_files(s.raw("order_requests"))
+    place_orders_stream(spark, source, s, out)
+    assert _batches(spark, out, "placed") == 1
