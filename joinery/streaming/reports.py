@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joinery.functions.expressions import line_total
-from joinery.model import SCHEMAS
-from joinery.streaming.batches import add_batch, latest, read_batches, run_available, stream_source
+from joinery.streaming.batches import add_batch, arriving, latest, read_batches, run_available
 
 MONTHLY_KEY = ["sales_year", "sales_month", "product_name"]
 
@@ -25,16 +24,14 @@ HOUR_PRODUCT = "window_start timestamp_ntz, product_id long, requests long, unit
 
 
 def monthly_sales_stream(spark: SparkSession, lines_source: str, orders: DataFrame,
-                         products: DataFrame, out: str, max_files: int = 1) -> DataFrame:
+                         products: DataFrame, out: str, max_files: int | None = None) -> DataFrame:
     """Keep the monthly sales report current while order lines arrive in ``lines_source``.
 
     Orders and products are fixed lookups joined to each micro-batch. The
     stream is processed up to the files present now; running it again with
     the same ``out`` resumes from its checkpoint. Returns the current report.
     """
-    lines = (spark.readStream.schema(SCHEMAS["order_details"])
-             .option("maxFilesPerTrigger", max_files)
-             .parquet(stream_source(spark, lines_source)))
+    lines = arriving(spark, lines_source, "order_details", max_files)
     o = orders.select(F.col("id").alias("order_id"), "order_date")
     p = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
     report = (lines.dropDuplicates(["id"])
@@ -53,16 +50,14 @@ def current_monthly_sales(spark: SparkSession, out: str) -> DataFrame:
 
 
 def request_volume_by_hour(spark: SparkSession, requests_source: str, out: str,
-                           max_files: int = 1) -> DataFrame:
+                           max_files: int | None = None) -> DataFrame:
     """Requests, units and distinct products per hour of request time, late rows included.
 
     The running state is kept per (hour, product), which makes the distinct
     product count exact: the hourly figures are a roll-up of the published
     per-product rows.
     """
-    reqs = (spark.readStream.schema(SCHEMAS["order_requests"])
-            .option("maxFilesPerTrigger", max_files)
-            .parquet(stream_source(spark, requests_source)))
+    reqs = arriving(spark, requests_source, "order_requests", max_files)
     per_product = (reqs.dropDuplicates(["seq"])
                    .groupBy(F.window("requested_at", "1 hour").start.alias("window_start"),
                             "product_id")

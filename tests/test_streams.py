@@ -166,3 +166,9 @@ def test_small_files_of_requests_are_one_batch(spark, small_root):
     source, out = _small_files(s.raw("order_requests"))
     place_orders_stream(spark, source, s, out)
     assert _batches(spark, out, "placed") == 1
+
+
+def test_small_files_are_one_batch_of_the_hourly_volume(spark, small_root):
+    source, out = _small_files(Snapshot(spark, small_root).raw("order_requests"))
+    reports.request_volume_by_hour(spark, source, out)
+    assert _batches(spark, out, "hour_product") == 1
