@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from joinery.llm.text import WordTokens, bounds, columns, slices
 from joinery.llm.toxicity import held_out
+from joinery.operators.ranges import number_rows
+from joinery.session import checkpoint
 
 # Outer bounds for texts of any length, and all there is for languages without labelled documents.
 # Accepted (least, most) per language, None for all others: characters per token,
@@ -45,12 +47,47 @@ class Limits(NamedTuple):
         return float(np.polyval(self.entropy, x))
 
 
-def fit_limits(n_tokens: np.ndarray, chars_per_token: np.ndarray, entropy: np.ndarray, loss: float) -> Limits:
-    """Limits that each leave out a share ``loss`` of these good documents."""
-    x = np.log2(n_tokens)
-    curve = np.polyfit(x, entropy, 2)
-    curve[-1] += np.quantile(entropy - np.polyval(curve, x), loss)
-    return Limits(float(np.quantile(chars_per_token, loss)), tuple(curve.tolist()), float(n_tokens.min()), float(n_tokens.max()))
+def quantiles(rows: DataFrame, value: str, share: float) -> dict[str | None, float]:
+    """Per language, the exact value below which this share of ``rows`` lies, between neighbours in proportion."""
+    placed = number_rows(rows.select("lang", "doc_id", value), ["lang", value, "doc_id"], "place")
+    groups = placed.groupBy("lang").agg(F.min("place").alias("first"), ((F.count("*") - 1) * F.lit(share)).alias("at"))
+    groups = groups.withColumnRenamed("lang", "_lang")
+    # One row per language on this side, and two at most per language in the result.
+    near = (placed.join(F.broadcast(groups), F.col("lang").eqNullSafe(F.col("_lang")))
+            .withColumn("off", F.col("place") - F.col("first") - F.floor("at")).filter("off in (0, 1)"))
+    found = near.groupBy("lang").agg(F.min(value).alias("low"), F.max(value).alias("high"), F.first("at").alias("at"))
+    return {r["lang"]: r["low"] + r["at"] % 1 * (r["high"] - r["low"]) for r in found.collect()}
+
+
+def fit_limits(good: DataFrame, loss: float, least: int) -> dict[str | None, Limits]:
+    """Limits that each leave out a share ``loss`` of a language's rows, for languages of at least ``least``.
+
+    ``good`` has doc_id, lang, n_tokens, chars_per_token and entropy. The parabola is the
+    least-squares one, which follows from sums over all rows.
+    """
+    length = F.log2("n_tokens")
+    x = length - 9  # sums around 512 tokens lose fewer digits
+
+    def total(value):
+        return F.sum(value.cast("decimal(28, 12)")).cast("double")  # the same in any order of rows
+
+    sums = (good.groupBy("lang").agg(F.count("*").alias("n"), F.min("n_tokens").alias("shortest"), F.max("n_tokens").alias("longest"),
+                                     F.array(*[total(F.pow(x, F.lit(i))) for i in range(5)]).alias("powers"),
+                                     F.array(*[total(F.pow(x, F.lit(i)) * F.col("entropy")) for i in range(3)]).alias("products"))
+            .filter(F.col("n") >= least).collect())
+    if not sums:
+        return {}
+    curves = {}
+    for r in sums:
+        matrix = [[r["powers"][i + j] for j in range(3)] for i in range(3)]
+        c, b, a = np.linalg.lstsq(np.array(matrix), np.array(r["products"]), rcond=None)[0].tolist()
+        curves[r["lang"]] = a, b - 18 * a, c - 9 * b + 81 * a
+    curve = good.sparkSession.createDataFrame([(k, *c) for k, c in curves.items()], "_lang string, a double, b double, c double")
+    above = (good.join(F.broadcast(curve), F.col("lang").eqNullSafe(F.col("_lang")))
+             .withColumn("above", F.col("entropy") - (F.col("a") * length * length + F.col("b") * length + F.col("c"))))
+    lowest, per_token = quantiles(above, "above", loss), quantiles(above, "chars_per_token", loss)
+    return {r["lang"]: Limits(per_token[r["lang"]], (*curves[r["lang"]][:2], curves[r["lang"]][2] + lowest[r["lang"]]),
+                              r["shortest"], r["longest"]) for r in sums}
 
 
 def repeated_words(numbers: np.ndarray) -> int:
@@ -135,17 +172,15 @@ def assessor(vocabulary: str, min_words: int, max_repeat_pct: int, bands: dict[s
 
 
 def learn_limits(docs: DataFrame, labels: DataFrame, vocabulary: str, min_words: int = 50, max_repeat_pct: int = 50,
-                 sample: int = 20_000, loss: float = 0.0025, least: int = 50) -> dict[str | None, Limits]:
-    """Limits per language from documents labelled good (``quality`` 1 in ``labels``).
+                 loss: float = 0.0025, least: int = 50) -> dict[str | None, Limits]:
+    """Limits per language from all documents labelled good (``quality`` 1 in ``labels``).
 
-    At most ``sample`` of them are read, picked by a hash of their id; held-out
-    ones and those that fail the base rules are not learned from. Each limit
+    Held-out ones and those that fail the base rules are not learned from. Each limit
     leaves out a share ``loss`` of them. Languages with fewer than ``least``
     such documents get no limits.
     """
     picked = (labels.filter("doc_id is not null and quality is not null").filter(~held_out("doc_id"))
-              .groupBy("doc_id").agg(F.min("quality").alias("quality")).filter("quality = 1")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("doc_id"))
+              .groupBy("doc_id").agg(F.min("quality").alias("quality")).filter("quality = 1").select("doc_id"))
     prepare = assessor(vocabulary, min_words, max_repeat_pct, BANDS)
 
     def run(batches):
@@ -154,14 +189,11 @@ def learn_limits(docs: DataFrame, labels: DataFrame, vocabulary: str, min_words:
             found = assess(batch)
             yield pa.RecordBatch.from_arrays([*found.columns, batch.column("lang").cast(pa.string())], [*found.schema.names, "lang"])
 
-    # At most ``sample`` ids, so this side can always be broadcast; one row per id comes back.
-    judged = (docs.select("doc_id", "text", "lang").join(F.broadcast(picked), "doc_id")
-              .mapInArrow(run, f"{SCHEMA}, lang string").filter("not base_failed")
-              .groupBy("doc_id").agg(F.min(F.struct("lang", "word_chars", "chars_per_token", "entropy")).alias("x")).select("x.*"))
-    rows: dict[str | None, list[tuple[float, float, float]]] = {}
-    for lang, chars, per_token, entropy in judged.toLocalIterator():
-        rows.setdefault(lang, []).append((chars / per_token, per_token, entropy))
-    return {lang: fit_limits(*np.array(sorted(found)).T, loss) for lang, found in rows.items() if len(found) >= least}
+    good = (docs.select("doc_id", "text", "lang").join(picked, "doc_id")
+            .mapInArrow(run, f"{SCHEMA}, lang string").filter("not base_failed")
+            .groupBy("doc_id").agg(F.min(F.struct("lang", "word_chars", "chars_per_token", "entropy")).alias("x")).select("doc_id", "x.*")
+            .withColumn("n_tokens", F.col("word_chars") / F.col("chars_per_token")))
+    return fit_limits(checkpoint(good), loss, least)
 
 
 def judge(docs: DataFrame, vocabulary: str, min_words: int = 50, max_repeat_pct: int = 50,

@@ -177,6 +177,17 @@ def test_quality_limits_on_held_out_rows(spark):
     assert quality.learn_limits(docs, labels.limit(0), vocabulary) == {}
 
 
+def test_quality_limits_come_from_all_good_documents(spark):
+    """Made-up texts; only the one whose id sorts last by hash is long."""
+    ids = spark.range(32_000).withColumn("held", toxicity.held_out("id"))
+    last = ids.filter("not held").orderBy(F.xxhash64("id").desc()).first()["id"]
+    words = F.expr(f"concat_ws(' ', transform(sequence(1, if(id = {last}, 500, 60)), i -> concat('w', (i * 7 + id) % 600)))")
+    docs = ids.select(F.col("id").alias("doc_id"), words.alias("text"), F.lit("en").alias("lang"))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    limits = quality.learn_limits(docs, labels, tokens.vocabulary_file("piece_bpe_32k.model"))
+    assert limits["en"].longest > 4 * limits["en"].shortest
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
                                    ("net", "/es/", "block")], "host string, path string, verdict string")
