@@ -172,3 +172,10 @@ def test_small_files_are_one_batch_of_the_hourly_volume(spark, small_root):
     source, out = _small_files(Snapshot(spark, small_root).raw("order_requests"))
     reports.request_volume_by_hour(spark, source, out)
     assert _batches(spark, out, "hour_product") == 1
+
+
+def test_small_files_of_order_lines_are_one_batch(spark, small_root):
+    s = Snapshot(spark, small_root)
+    source, out = _small_files(s.raw("order_details"))
+    reports.monthly_sales_stream(spark, source, s.shop_orders, s.products, out)
+    assert _batches(spark, out, "report") == 1
