@@ -73,3 +73,13 @@ def test_unique_text_keys_ignore_case_and_trailing_blanks(spark):
     s = Snapshot(spark, None, {"customers": customers})
     got = sorted(r.id for r in q.unique_key_violations(s, "customers", "email", ["email"], True).collect())
     assert got == [1, 2]
+
+
+def _tables_of_keys(df):
+    """Hash tables that the plan builds from single rows, before anything has been left out."""
+    return df._jdf.queryExecution().executedPlan().toString().count("HashAggregate")
+
+
+def test_order_lines_are_sorted_not_hashed(spark, root):
+    s = Snapshot(spark, root)
+    assert _tables_of_keys(s.order_lines()) == _tables_of_keys(s.order_details) == 0
