@@ -83,3 +83,7 @@ def _tables_of_keys(df):
 def test_order_lines_are_sorted_not_hashed(spark, root):
     s = Snapshot(spark, root)
     assert _tables_of_keys(s.order_lines()) == _tables_of_keys(s.order_details) == 0
+
+
+def test_unique_keys_are_sorted_not_hashed(spark, root):
+    assert _tables_of_keys(q.check_unique(Snapshot(spark, root))) == 0
