@@ -87,3 +87,10 @@ def test_order_lines_are_sorted_not_hashed(spark, root):
 
 def test_unique_keys_are_sorted_not_hashed(spark, root):
     assert _tables_of_keys(q.check_unique(Snapshot(spark, root))) == 0
+
+
+def test_copies_of_an_id_are_counted(spark):
+    rows = spark.createDataFrame([(i,) for i in (1, 2, 2, 3, 3, 3)], "id long")
+    found = q.check_primary_keys(Snapshot(spark, tables={"parts": rows}), ["parts"])
+    assert sorted(map(tuple, found.collect())) == [("parts", 2, 2), ("parts", 3, 3)]
+    assert "row_number" in found._jdf.queryExecution().executedPlan().toString()
