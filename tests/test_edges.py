@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from joinery.functions import metrics as m
-from joinery.model import SCHEMAS
+from joinery.model import SCHEMAS, Snapshot
 from joinery.operators import changes as ch
 from joinery.operators import reports as r
 from joinery.operators import views as v
@@ -65,3 +67,17 @@ def test_schedule_runs_through_nights(spark):
     rows = r.production_schedule(orders, products).collect()
     assert len(rows) == 1 and rows[0].total_hours == 330
     assert rows[0].estimated_finish == dt.datetime(2025, 8, 14, 18, 0)
+
+
+def test_lines_of_one_product_are_priced_by_several_tasks(spark, small_root):
+    s = Snapshot(spark, small_root)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        priced = ch.freeze_line_prices(s.order_details.filter("product_id = 7"), s.products, s.product_elements, s.parts)
+        assert priced.select(F.spark_partition_id().alias("task")).distinct().count() > 1
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
