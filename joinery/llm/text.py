@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from itertools import chain, islice
 
 import numpy as np
+import pyarrow as pa
 
 SLICE_CHARS = 4_000_000
 KNOWN_WORDS = 500_000
@@ -29,6 +30,11 @@ def columns(batch, *names: str) -> list[list]:
     return [batch.column(batch.schema.get_field_index(n)).to_pylist() for n in names]
 
 
+def utf8(batch, name: str) -> list[bytes]:
+    """A column of texts as UTF-8 bytes, null texts as empty ones."""
+    return [t or b"" for t in batch.column(batch.schema.get_field_index(name)).cast(pa.binary()).to_pylist()]
+
+
 class Numbers(dict):
     """Numbers words in the order in which they are first looked up."""
 
