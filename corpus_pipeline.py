@@ -18,9 +18,8 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, with limits learned from the labels table."""
-    docs, vocabulary = docs.select(COLUMNS), tokens.vocabulary_file("piece_bpe_32k.model")
-    limits = quality.learn_limits(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), vocabulary)
-    return quality.keep_good(docs, vocabulary, limits=limits)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return quality.keep_good_by_labels(docs.select(COLUMNS), labels, tokens.vocabulary_file("piece_bpe_32k.model"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joinery.llm.tables import packed, stored, unpack
-from joinery.llm.text import columns, slices
+from joinery.llm.text import columns, slices, utf8
 
 BANDS, ROWS_PER_BAND = 32, 4
 SKETCH_BITS = 512
@@ -95,8 +95,7 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
     def run(batches):
         own, sample = seeds(), np.arange(BANDS * ROWS_PER_BAND, dtype=U64)
         for batch in batches:
-            ids, texts = columns(batch, "doc_id", "text")
-            texts = [(t or "").encode() for t in texts]
+            ids, texts = columns(batch, "doc_id")[0], utf8(batch, "text")
             for lo, hi in slices(texts, SLICE):
                 out = []
                 for doc_id, found in zip(ids[lo:hi], shingle_sets(texts[lo:hi], width)):

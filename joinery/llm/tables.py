@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-from joinery.llm.text import columns
+from joinery.llm.text import utf8
 from joinery.session import work_dir
 
 
@@ -30,7 +30,7 @@ def packed(docs: DataFrame, *also: str) -> DataFrame:
     def run(batches):
         squeeze = ZstdCompressor(level=1).compress
         for batch in batches:
-            texts = [squeeze((t or "").encode()) for t in columns(batch, "text")[0]]
+            texts = [squeeze(t) for t in utf8(batch, "text")]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary()), *batch.columns[2:]],
                                              ["doc_id", "packed", *also])
 
