@@ -1,14 +1,18 @@
 """Small hand-made cases at the boundaries of the shop's rules."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from joinery.functions import metrics as m
 from joinery.model import SCHEMAS, Snapshot
+from joinery.operators import baskets, planning
 from joinery.operators import changes as ch
 from joinery.operators import reports as r
 from joinery.operators import views as v
+from joinery.operators.ingest import admission_rules
+from joinery.operators.ordering import place_orders
 
 
 def _catalogue(spark, margin=2.0, part_price=3.0):
@@ -81,3 +85,14 @@ def test_lines_of_one_product_are_priced_by_several_tasks(spark, small_root):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def _plan(df, capsys) -> str:
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_outcomes_of_placement_join_no_ids(spark, small_root, capsys):
+    s = Snapshot(spark, small_root)
+    plan = _plan(place_orders(s, s.order_requests)[0], capsys)
+    assert "Join [customer_id" in plan and "Join [seq" not in plan
