@@ -92,6 +92,12 @@ def _plan(df, capsys) -> str:
     return capsys.readouterr().out
 
 
+def test_lines_are_checked_in_one_reading(spark, small_root, capsys):
+    s = Snapshot(spark, small_root)
+    plan = _plan(ch.check_order_lines(s.order_lines(), s.shop_orders, s.products), capsys)
+    assert plan.count("order_details.parquet") == 1
+
+
 def test_outcomes_of_placement_join_no_ids(spark, small_root, capsys):
     s = Snapshot(spark, small_root)
     plan = _plan(place_orders(s, s.order_requests)[0], capsys)
