@@ -98,6 +98,14 @@ def test_lines_are_checked_in_one_reading(spark, small_root, capsys):
     assert plan.count("order_details.parquet") == 1
 
 
+def test_dispatch_sums_up_waiting_orders_only(spark, small_root, capsys, monkeypatch):
+    plans = []
+    monkeypatch.setattr(planning, "checkpoint", lambda df: plans.append(_plan(df, capsys)) or df.localCheckpoint())
+    s = Snapshot(spark, small_root)
+    planning.open_needs(s.shop_orders, s.order_lines(), s.shipments)
+    assert plans[0].rindex("Aggregate(keys=[order_id") < plans[0].index("LeftAnti")
+
+
 def test_outcomes_of_placement_join_no_ids(spark, small_root, capsys):
     s = Snapshot(spark, small_root)
     plan = _plan(place_orders(s, s.order_requests)[0], capsys)
