@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from joinery.model import one_per_key
 from joinery.operators.ranges import number_rows, running_total
 from joinery.session import checkpoint
 
@@ -76,8 +77,10 @@ def recommend_products(customers: DataFrame, products: DataFrame, orders: DataFr
     no customer meets the whole catalogue.
     """
     dated = orders.filter(F.col("order_date") < F.lit(cutoff)).select(F.col("id").alias("order_id"), "customer_id")
-    held = lines.filter("quantity > 0").select("order_id", "product_id").distinct().join(dated, "order_id")
-    pairs = checkpoint(held.groupBy("customer_id", "product_id").agg(F.count_distinct("order_id").alias("orders")))
+    held = one_per_key(lines.filter("quantity > 0").select("order_id", "product_id"), "order_id", "order_id", "product_id")
+    # Both sides are distinct, so each joined row is another order of the product by the customer.
+    held = held.join(one_per_key(dated, "order_id", "order_id", "customer_id"), "order_id")
+    pairs = checkpoint(held.groupBy("customer_id", "product_id").agg(F.count("*").alias("orders")))
     popular = pairs.groupBy("product_id").agg(F.sum("orders").alias("orders"))
     ranking = (products.select(F.col("id").alias("product_id")).distinct().join(popular, "product_id", "left")
                .select("product_id", (-F.coalesce("orders", F.lit(0))).alias("order")))

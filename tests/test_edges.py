@@ -98,6 +98,14 @@ def test_lines_are_checked_in_one_reading(spark, small_root, capsys):
     assert plan.count("order_details.parquet") == 1
 
 
+def test_recommendations_hold_no_hash_table_of_order_lines(spark, small_root, capsys, monkeypatch):
+    plans = []
+    monkeypatch.setattr(baskets, "checkpoint", lambda df: plans.append(_plan(df, capsys)) or df.localCheckpoint())
+    s = Snapshot(spark, small_root)
+    baskets.recommend_products(s.customers, s.products, s.shop_orders, s.raw("order_details"), dt.date(2025, 10, 1))
+    assert "Aggregate" in plans[0] and not re.search(r"Aggregate\(keys=\[[^\]]*order_id", plans[0])
+
+
 def test_dispatch_sums_up_waiting_orders_only(spark, small_root, capsys, monkeypatch):
     plans = []
     monkeypatch.setattr(planning, "checkpoint", lambda df: plans.append(_plan(df, capsys)) or df.localCheckpoint())
