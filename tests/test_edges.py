@@ -98,6 +98,11 @@ def test_lines_are_checked_in_one_reading(spark, small_root, capsys):
     assert plan.count("order_details.parquet") == 1
 
 
+def test_admission_reads_order_lines_once(spark, small_root, capsys):
+    plan = _plan(admission_rules(Snapshot(spark, small_root), "order_details"), capsys)
+    assert plan.count("order_details.parquet") == 1
+
+
 def test_recommendations_hold_no_hash_table_of_order_lines(spark, small_root, capsys, monkeypatch):
     plans = []
     monkeypatch.setattr(baskets, "checkpoint", lambda df: plans.append(_plan(df, capsys)) or df.localCheckpoint())
